@@ -1,0 +1,28 @@
+"""Join helpers that keep broadcasts behind a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count a side may have to be broadcast by ``bounded_broadcast``.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows.
+
+    Reads no more than ``max_rows + 1`` rows, so the check costs little even
+    when the answer is no.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+
+    Otherwise the DataFrame is returned unchanged and the join shuffles both
+    sides on the key, where adaptive execution can still split skewed keys or
+    switch to a broadcast from runtime sizes.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df

@@ -25,14 +25,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or store tables write below it, so that lost
-    executors can be replaced without losing written state.
+    executors can be replaced without losing written state.  When the
+    session names no such folder, a ``_checkpoints`` folder inside the
+    catalog's warehouse folder (``spark.sql.warehouse.dir``) is used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(path)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -52,3 +54,13 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
         return
     where = location or fresh_dir(spark, f"db-{name}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{where}'")
+
+
+def checkpointed(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+
+    Cuts the lineage, so later stages and retries after a lost executor start
+    from the written files instead of recomputing the whole plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 from quillstone.jobs import logs as jobs
 from quillstone.operators import logs as ops
+from quillstone.session import fresh_dir
 from quillstone.sources.tables import LOG_SCHEMA
 
 PAIRS = [
@@ -110,7 +111,7 @@ def test_late_arrivals_block_boundaries(spark):
               "2024-01-01 02:00:00", "2024-01-01 01:59:00", "2024-01-01 03:00:00"]
     rows = [(dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc), "INFO", f"m{i}")
             for i, s in enumerate(stamps)]
-    path = f"{spark.conf.get('spark.checkpoint.dir')}/late-{id(rows)}"
+    path = fresh_dir(spark, "late-arrivals-test")
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(path)
     logs = spark.read.parquet(path)
     for block in (1, 2, 4, 100):
