@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quillstone.operators import logs as ops
+from quillstone.plans import log_report as report_plans
+from quillstone.plans import log_storage
 from quillstone.session import pin_utc
 from quillstone.sources.tables import read_logs
 
@@ -118,3 +120,23 @@ def log_weekday_hour_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 def log_distinct_messages_by_level(spark: SparkSession, root: str) -> DataFrame:
     return ops.distinct_messages_by_level(_logs(spark, root))
+
+
+def log_report(spark: SparkSession, root: str) -> DataFrame:
+    """The six log results from one scan, as one labelled long-form table."""
+    return report_plans.log_report(_logs(spark, root))
+
+
+def log_report_tuned(spark: SparkSession, root: str) -> DataFrame:
+    """The six log results with 100 round-robin partitions and cached July/September slices."""
+    return report_plans.log_report_tuned(_logs(spark, root))
+
+
+def write_logs_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Store the logs partitioned by month as table logs.app_logs_by_month."""
+    return log_storage.write_logs_by_month(_logs(spark, root), "logs.app_logs_by_month")
+
+
+def export_logs_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Round trip of the log table through a header CSV folder."""
+    return log_storage.export_logs_csv(_logs(spark, root))
