@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quillstone.operators import clusters, learn, sketches
 from quillstone.operators import logs as ops
 from quillstone.plans import log_report as report_plans
 from quillstone.plans import log_storage
@@ -140,3 +141,35 @@ def write_logs_by_month(spark: SparkSession, root: str) -> DataFrame:
 def export_logs_csv(spark: SparkSession, root: str) -> DataFrame:
     """Round trip of the log table through a header CSV folder."""
     return log_storage.export_logs_csv(_logs(spark, root))
+
+
+def approx_distinct_messages_by_level(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_messages_by_level(_logs(spark, root))
+
+
+def approx_top_messages(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_top_messages(_logs(spark, root))
+
+
+def approx_message_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_message_length_quantiles(_logs(spark, root))
+
+
+def log_sample_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded one-percent sample of log rows within each level."""
+    return sketches.sample_by_level(_logs(spark, root))
+
+
+def log_level_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted level for every distinct message, learned from the labelled rows."""
+    return learn.level_classifier(_logs(spark, root))
+
+
+def log_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily row and ERROR row forecast for the four weeks after the data ends."""
+    return learn.volume_forecast(_logs(spark, root))
+
+
+def log_message_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Message templates grouped into families that differ in single words."""
+    return clusters.message_families(_logs(spark, root))

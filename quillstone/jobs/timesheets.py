@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillstone.operators import graph, timesheets as ops
+from quillstone.operators import graph, learn
+from quillstone.operators import timesheets as ops
 from quillstone.session import pin_utc
 from quillstone.sources.tables import read_allocations, read_time_entries
 
@@ -67,3 +68,8 @@ def person_role_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def team_project_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.team_project_components(_entries(spark, root), _plans(spark, root))
+
+
+def tracked_hours_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per allocation: tracked hours, the model's prediction and its train/test split."""
+    return learn.tracked_hours_model(_entries(spark, root), _plans(spark, root))

@@ -66,3 +66,25 @@ def month_partitioned_table(df: DataFrame, table: str, month_col: str = "month")
     (df.write.mode("overwrite").format("parquet")
      .partitionBy(month_col).saveAsTable(table))
     return spark.table(table)
+
+
+def replace_partitions(df: DataFrame, table: str, partition_by: list[str]) -> DataFrame:
+    """Overwrite only the partitions of ``table`` that ``df`` has rows for.
+
+    The table is created partitioned by ``partition_by`` on first use.  Other
+    partitions are untouched, so rerunning a batch (a day, a micro-batch)
+    replaces its own rows and nothing else.
+    """
+    spark = df.sparkSession
+    _ensure_namespace(spark, table)
+    if not spark.catalog.tableExists(table):
+        df.limit(0).write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
+    columns = spark.table(table).columns
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+    return spark.table(table)
