@@ -152,9 +152,9 @@ def tracked_hours_model(time_entries: DataFrame, allocations: DataFrame,
 def held_out_error(scored: DataFrame) -> DataFrame:
     """Held-out RMSE of the model next to that of predicting the training mean."""
     train_mean = (scored.where(F.col("split") == "train")
-                  .select(F.avg("tracked_hours")).scalar())
+                  .select(F.avg("tracked_hours")).first()[0])
     test = scored.where(F.col("split") == "test")
     return test.agg(
         F.sqrt(F.avg((F.col("predicted_hours") - F.col("tracked_hours")) ** 2)).alias("model_rmse"),
-        F.sqrt(F.avg((train_mean - F.col("tracked_hours")) ** 2)).alias("baseline_rmse"),
+        F.sqrt(F.avg((F.lit(train_mean) - F.col("tracked_hours")) ** 2)).alias("baseline_rmse"),
         F.count(F.lit(1)).alias("test_rows"))
