@@ -9,6 +9,7 @@ from quillstone.functions.columns import (
     month_of,
     nan_to_null,
     null_missing_tokens,
+    strip_ws,
     trimmed_length,
     week_start,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "month_of",
     "nan_to_null",
     "null_missing_tokens",
+    "strip_ws",
     "trimmed_length",
     "week_start",
 ]

@@ -62,6 +62,16 @@ def week_start(c: str | Column) -> Column:
     return F.trunc(_col(c), "week")
 
 
+# The white-space characters stripped from both ends of text: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
+def strip_ws(c: str | Column) -> Column:
+    """Text with surrounding white space removed (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
 def level_key(c: str | Column) -> Column:
     """Level text with surrounding white space removed and upper-cased; NULL stays NULL."""
-    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.upper(strip_ws(c))

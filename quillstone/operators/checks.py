@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstone.functions.columns import nan_to_null, trimmed_length
+from quillstone.functions.columns import nan_to_null, strip_ws, trimmed_length
 
 # Required (NOT NULL) columns of each table.
 REQUIRED_COLUMNS = {
@@ -144,7 +144,7 @@ def name_variants(time_entries: DataFrame, allocations: DataFrame) -> DataFrame:
     plans = allocations.groupBy("name").agg(F.count(F.lit(1)).alias("allocation_rows"))
     spellings = (entries.join(plans, "name", "full")
                  .where(F.col("name").isNotNull())
-                 .select(F.lower(F.regexp_replace("name", r"^\s+|\s+$", "")).alias("name_key"),
+                 .select(F.lower(strip_ws("name")).alias("name_key"),
                          "name",
                          F.coalesce("entry_rows", F.lit(0)).alias("entry_rows"),
                          F.coalesce("allocation_rows", F.lit(0)).alias("allocation_rows")))

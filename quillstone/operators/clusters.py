@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quillstone.operators.graph import member_components
 from quillstone.operators.logs import message_template
+from quillstone.session import checkpointed
 
 WILDCARD = "<*>"
 
@@ -34,21 +35,26 @@ def message_families(logs: DataFrame, min_words: int = 3) -> DataFrame:
     Templates are referred to by a 64-bit hash id in the per-word and
     per-variant rows, so those rows stay small however long a template is.
     """
-    templates = (logs.where(F.col("message").isNotNull())
-                 .groupBy(message_template("message").alias("template"))
-                 .agg(F.count(F.lit(1)).alias("row_count"))
-                 .withColumn("tokens", F.split(F.col("template"), r"\s+"))
-                 .select("template", "row_count", "tokens", F.size("tokens").alias("words"),
-                         F.xxhash64("template").alias("tid")))
     # A template with position i wildcarded is identified by the XOR of the
     # position-salted hashes of all its other words: the XOR over all words,
     # with word i's hash XOR-ed out again.  Every variant key costs O(1), so
-    # long multi-line templates stay linear in their length.
+    # long multi-line templates stay linear in their length.  The distinct
+    # templates are checkpointed once, since every later step reads them.
+    tokens = F.split(F.col("template"), r"\s+")
     word_hashes = F.transform("tokens", lambda t, i: F.xxhash64(t, i))
-    total = F.aggregate(word_hashes, F.lit(0).cast("long"), lambda acc, h: acc.bitwiseXOR(h))
+    templates = checkpointed(
+        logs.where(F.col("message").isNotNull())
+        .groupBy(message_template("message").alias("template"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select("template", "row_count", tokens.alias("tokens"),
+                F.xxhash64("template").alias("tid"))
+        .select("*", F.size("tokens").alias("words"), word_hashes.alias("hashes"))
+        .withColumn("total", F.aggregate("hashes", F.lit(0).cast("long"),
+                                         lambda acc, h: acc.bitwiseXOR(h))))
     variants = (templates.where(F.col("words") >= min_words)
                 .select("tid", "words", F.posexplode(
-                    F.transform(word_hashes, lambda h: total.bitwiseXOR(h))).alias("pos", "rest")))
+                    F.transform("hashes", lambda h: F.col("total").bitwiseXOR(h)))
+                    .alias("pos", "rest")))
     alone = templates.select("tid", F.lit(-1).alias("words"), F.lit(-1).alias("pos"),
                              F.col("tid").alias("rest"))
     links = variants.unionByName(alone)

@@ -1,4 +1,4 @@
-"""Connected components by iterated minimum-label propagation.
+"""Connected components by iterated minimum-label propagation with pointer jumping.
 
 The graph is bipartite: members on one side, groups (for example projects) on
 the other, given as an edge DataFrame (member, group).  Every round sends each
@@ -33,10 +33,17 @@ def member_components(edges: DataFrame, member: str, group_cols: list[str],
                        .groupBy(*group_cols).agg(F.min("label").alias("group_label")))
         offered = (links.join(group_label, group_cols)
                    .groupBy("member").agg(F.min("group_label").alias("offered")))
-        updated = (labels.join(offered, "member", "left")
-                   .select("member", F.least("label", "offered").alias("label"),
-                           (F.col("offered") < F.col("label")).alias("_moved")))
-        updated = checkpointed(updated)
+        proposed = (labels.join(offered, "member", "left")
+                    .select("member", F.col("label").alias("old"),
+                            F.least("label", "offered").alias("label")))
+        # Pointer jumping: adopt the label of one's label, which is in the same
+        # component; chains of labels then shrink geometrically.
+        jumped = (proposed.join(proposed.select(F.col("member").alias("label"),
+                                                F.col("label").alias("label_of_label")),
+                                "label", "left")
+                  .select("member", "old", F.least("label", "label_of_label").alias("label")))
+        updated = checkpointed(jumped.select("member", "label",
+                                             (F.col("label") < F.col("old")).alias("_moved")))
         if updated.where(F.col("_moved")).limit(1).count() == 0:
             labels = updated.drop("_moved")
             break

@@ -18,7 +18,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstone.functions.columns import day_of, hour_of, level_key, month_of
+from quillstone.functions.columns import day_of, hour_of, level_key, month_of, strip_ws
 
 # The cutoffs of the log report: counts since 1 September, breakdowns since 1 July,
 # and the local script's variant that counts errors after midnight of 31 August.
@@ -201,7 +201,7 @@ def top_messages(logs: DataFrame, k: int = 20) -> DataFrame:
 def message_template(c: str | Column = "message") -> Column:
     """Trim surrounding white space and mask every run of ASCII digits as ``<n>``."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.regexp_replace(col, r"^\s+|\s+$", ""), "[0-9]+", "<n>")
+    return F.regexp_replace(strip_ws(col), "[0-9]+", "<n>")
 
 
 def message_templates(logs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstone.functions.columns import month_of, nan_to_null, week_start
+from quillstone.functions.columns import month_of, nan_to_null, strip_ws, week_start
 from quillstone.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 MATCH_KEYS = ["client", "project", "name", "task"]
@@ -50,7 +50,7 @@ def tracked_hours_by_project_month(time_entries: DataFrame) -> DataFrame:
 
 def billable_class() -> F.Column:
     """'billable', 'non_billable' or 'unclassified' from the exported billable text."""
-    flag = F.lower(F.regexp_replace("billable", r"^\s+|\s+$", ""))
+    flag = F.lower(strip_ws("billable"))
     return (F.when(flag.isin("yes", "true"), F.lit("billable"))
             .when(flag.isin("no", "false"), F.lit("non_billable"))
             .otherwise(F.lit("unclassified")))
