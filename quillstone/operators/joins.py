@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest row count a side may have to be broadcast by ``bounded_broadcast``.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+#: Largest row count a side may have to be broadcast by ``bounded_broadcast``.  With
+#: rows of a few short text columns this keeps a broadcast to tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 250_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:

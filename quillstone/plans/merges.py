@@ -36,8 +36,12 @@ def daily_level_counts(logs: DataFrame) -> DataFrame:
 
 
 def merge_daily_counts(day_batch: DataFrame, table: str) -> DataFrame:
-    """Merge a batch of whole days of log rows into the per-day, per-level count table."""
-    return replace_partitions(daily_level_counts(day_batch), table, ["date"])
+    """Merge a batch of whole days of log rows into the per-day, per-level count table.
+
+    The small per-day aggregate is gathered by date before writing, so each day's
+    partition is written as one file.
+    """
+    return replace_partitions(daily_level_counts(day_batch).repartition("date"), table, ["date"])
 
 
 def allocation_records(parsed: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quillstone.plans.storage import replace_partitions
 from quillstone.session import checkpointed
-from quillstone.sources.exports import ingest_time_entry_exports, route_of
+from quillstone.sources.exports import ingest_time_entry_exports, route_of, source_file_name
 from quillstone.sources.tables import EXPORT_FILE_SCHEMA
 
 
@@ -44,7 +44,7 @@ def read_drop_folder_stream(spark: SparkSession, folder: str,
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.load(folder)
     text = F.col("content").cast("string")
-    return raw.select(F.col("_metadata.file_name").alias("file_name"),
+    return raw.select(source_file_name().alias("file_name"),
                       F.col("modificationTime").alias("modified_at"),
                       F.when(F.is_valid_utf8(text), text).alias("body"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import os
 import re
 
 import pytest
@@ -13,6 +14,7 @@ from conftest import assert_same_rows, data_dir, spark_rows, _canon
 from quillstone.jobs import warehouse as wjobs
 from quillstone.operators.files import duplicate_files
 from quillstone.plans import refresh
+from quillstone.session import fresh_dir
 from quillstone.sources import exports
 from quillstone.sources.tables import EXPORT_FILE_SCHEMA
 
@@ -141,3 +143,40 @@ def test_duplicate_files_exact(spark):
     ], EXPORT_FILE_SCHEMA)
     rows = sorted((r.file_name, r.copies, r.first_file) for r in duplicate_files(files).collect())
     assert rows == [("a.csv", 2, "b.csv"), ("b.csv", 2, "b.csv")]
+
+
+def test_real_folder_reader_matches_body_parser(spark, mid_root):
+    files = spark.read.parquet(f"{mid_root}/export_files.parquet")
+    folder = fresh_dir(spark, "drop-folder")
+    os.makedirs(folder)
+    for r in files.collect():
+        if r.body is not None:
+            with open(os.path.join(folder, r.file_name), "w", encoding="utf-8", newline="") as out:
+                out.write(r.body)
+    for route in ("time_entries", "allocations"):
+        got = spark_rows(exports.read_export_folder(spark, folder, route)
+                         .drop("modified_at"))
+        expected = spark_rows(exports.parse_route(files, route).drop("modified_at", "line_no"))
+        assert_same_rows(got, expected)
+    listing = exports.read_drop_folder(spark, folder)
+    assert sorted(r.file_name for r in listing.collect()) == sorted(
+        r.file_name for r in files.where("body IS NOT NULL").collect())
+
+
+def test_loaded_tables_refuse_over_long_text(spark):
+    header_t = "Client,Project,Name,Task,Date,Hours,Note,Billable"
+    header_a = "Client,Project,Role,Name,Task,Start Date,End Date,Estimated Hours"
+    # Made-up, fully valid exports.
+    files = spark.createDataFrame([
+        _file("ClickUp_v_2024-01-01.csv", header_t + "\nC1,P1,m1,Build,2024-01-03,2,x,Yes\n"),
+        _file("Float_v_2024-01-01.csv", header_a + "\nC1,P1,Dev,m1,Build,2024-01-01,,8\n"),
+    ], EXPORT_FILE_SCHEMA)
+    refresh.refresh_warehouse(files)
+    fact = spark.table("fact.fct_tasks")
+    row = fact.first().asDict()
+    row["billable"] = "Unknown"
+    bad = spark.createDataFrame([row], fact.schema)
+    with pytest.raises(Exception):
+        bad.write.insertInto("fact.fct_tasks")
+    padded = dict(row, billable="Yes" + " " * 10)
+    spark.createDataFrame([padded], fact.schema).write.insertInto("fact.fct_tasks")
