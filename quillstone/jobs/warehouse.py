@@ -65,14 +65,14 @@ def max_length_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_time_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Entries with their quarantine reasons; loadable rows go to raw.time_entries_loadable,
-    the others to raw.time_entries_quarantine."""
+    """Entries with their quarantine reasons; loadable rows replace raw.time_entries,
+    the others (with their reasons) go to raw.time_entries_quarantine."""
     entries, _ = _inputs(spark, root)
     flagged = checkpointed(checks.quarantine_reasons(entries))
     clean = F.size("reasons") == 0
-    replace_table(flagged.where(clean).drop("reasons"), "raw.time_entries_loadable")
+    replace_table(flagged.where(clean).drop("reasons"), "raw.time_entries")
     replace_table(flagged.where(~clean), "raw.time_entries_quarantine")
-    return spark.table("raw.time_entries_loadable").withColumn(
+    return spark.table("raw.time_entries").withColumn(
         "reasons", F.array().cast("array<string>")).unionByName(
         spark.table("raw.time_entries_quarantine"))
 

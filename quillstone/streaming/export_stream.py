@@ -26,6 +26,9 @@ from quillstone.session import checkpointed
 from quillstone.sources.exports import ingest_time_entry_exports, route_of, source_file_name
 from quillstone.sources.tables import EXPORT_FILE_SCHEMA
 
+# The fixed schema of Spark's binary file source.
+BINARY_FILE_SCHEMA = ("path string, modificationTime timestamp, length long, content binary")
+
 
 def read_export_listing_stream(spark: SparkSession, folder: str, file_glob: str,
                                files_per_batch: int | None = None) -> DataFrame:
@@ -39,7 +42,7 @@ def read_export_listing_stream(spark: SparkSession, folder: str, file_glob: str,
 def read_drop_folder_stream(spark: SparkSession, folder: str,
                             files_per_batch: int | None = None) -> DataFrame:
     """A stream of the files landing in ``folder``, oldest modification time first."""
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.load(folder)

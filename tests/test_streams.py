@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +107,19 @@ def test_latest_allocations_match_ordered_replay(spark, mid_root):
     again = merges.merge_latest_allocations(merges.allocation_records(first_file), table)
     assert sorted(map(tuple, again.select(*merges.LATEST_COLUMNS).collect()), key=str) == \
         sorted(expected, key=str)
+
+
+def test_drop_folder_stream_reads_real_files(spark, mid_root):
+    files = spark.read.parquet(f"{mid_root}/export_files.parquet")
+    folder = fresh_dir(spark, "drop-stream")
+    os.makedirs(folder)
+    for r in files.collect():
+        if r.body is not None:
+            with open(os.path.join(folder, r.file_name), "w", encoding="utf-8", newline="") as out:
+                out.write(r.body)
+    stream = export_stream.read_drop_folder_stream(spark, folder, files_per_batch=3)
+    table, ledger = "raw.drop_stream_entries", "raw.drop_stream_ledger"
+    export_stream.ingest_time_entry_stream(stream, table, ledger,
+                                           fresh_dir(spark, "drop-stream-cp")).awaitTermination()
+    expected = spark_rows(ingest_time_entry_exports(files).drop("modified_at"))
+    assert_same_rows(spark_rows(spark.table(table).drop("batch_id")), expected)

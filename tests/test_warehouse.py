@@ -140,3 +140,26 @@ def test_append_doubles_rows(spark, small_root):
     entries = spark.read.parquet(f"{small_root}/time_entries.parquet")
     copy = wjobs.append_raw_copies(spark, small_root)
     assert copy.count() == 2 * entries.count()
+
+
+def test_fact_same_without_broadcast(spark, mid_root):
+    entries = spark.read.parquet(f"{mid_root}/time_entries.parquet")
+    plans = spark.read.parquet(f"{mid_root}/allocations.parquet")
+    broadcast = spark_rows(warehouse.fct_tasks(entries, plans))
+    shuffled = warehouse.fct_tasks(entries, plans, broadcast_rows=0)
+    assert "BroadcastExchange" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+    assert_same_rows(spark_rows(shuffled), broadcast)
+
+
+def test_skewed_person_report(spark):
+    # Made-up skew: one person holds most entries; the report must still be exact.
+    d = dt.date(2024, 1, 1)
+    entries = spark.createDataFrame(
+        [("C", "P", "hot", "T", d, 0.5, None, "Yes")] * 3000
+        + [("C", "P", f"p{i}", "T", d, 2.0, None, "No") for i in range(50)],
+        TIME_ENTRY_SCHEMA)
+    plans = spark.createDataFrame(
+        [("C", "P", "Dev", "hot", "T", d, d, 10.0), ("C", "P", "Dev", "hot", "T", d, d, None),
+         ("C", "P", "QA", "p1", "T", d, d, 5.0)], ALLOCATION_SCHEMA)
+    got = [tuple(r) for r in reports.hours_report(entries, plans).collect()]
+    assert got == [("hot", "Dev", 3000.0, 30000.0)]
