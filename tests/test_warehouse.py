@@ -12,6 +12,7 @@ from quillstone.jobs import timesheets as tjobs
 from quillstone.jobs import warehouse as wjobs
 from quillstone.operators import checks, files, graph, reports, timesheets, warehouse
 from quillstone.sources import exports
+from quillstone.sources.jdbc import embedded_database_url, read_jdbc, write_jdbc
 from quillstone.sources.tables import ALLOCATION_SCHEMA, TIME_ENTRY_SCHEMA
 
 PAIRS = [
@@ -163,3 +164,19 @@ def test_skewed_person_report(spark):
          ("C", "P", "QA", "p1", "T", d, d, 5.0)], ALLOCATION_SCHEMA)
     got = [tuple(r) for r in reports.hours_report(entries, plans).collect()]
     assert got == [("hot", "Dev", 3000.0, 30000.0)]
+
+
+def test_relational_load_round_trip(spark, small_root):
+    summary = {r.table_name: r for r in wjobs.load_warehouse_relational(spark, small_root).collect()}
+    assert len(summary) == 7
+    assert all(r.rows_loaded == r.rows_in_database for r in summary.values())
+    assert summary["raw.time_entries"].rows_loaded > 0
+
+
+def test_jdbc_keeps_values(spark, small_root):
+    plans = spark.read.parquet(f"{small_root}/allocations.parquet")
+    url = embedded_database_url("jdbc_values_test")
+    write_jdbc(plans, url, "raw.allocations_copy", batch_size=7, max_connections=2)
+    back = read_jdbc(spark, url, "raw.allocations_copy")
+    assert_same_rows(spark_rows(back.select(*[c.upper() if c.upper() in back.columns else c
+                                               for c in plans.columns])), spark_rows(plans))
