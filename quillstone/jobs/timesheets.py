@@ -73,3 +73,8 @@ def team_project_components(spark: SparkSession, root: str) -> DataFrame:
 def tracked_hours_model(spark: SparkSession, root: str) -> DataFrame:
     """Per allocation: tracked hours, the model's prediction and its train/test split."""
     return learn.tracked_hours_model(_entries(spark, root), _plans(spark, root))
+
+
+def planned_vs_tracked_by_person_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per person and month: planned hours spread over planned days, tracked hours, utilization."""
+    return ops.planned_vs_tracked_by_person_month(_entries(spark, root), _plans(spark, root))

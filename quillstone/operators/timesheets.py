@@ -158,6 +158,48 @@ def person_role_conflicts(allocations: DataFrame) -> DataFrame:
     return per_role.join(conflicted, "name", "left_semi").where(F.col("role").isNotNull())
 
 
+
+def planned_hours_by_month(allocations: DataFrame) -> DataFrame:
+    """(name, month, planned_hours): each allocation's hours spread evenly over its days.
+
+    Allocations need a start, an end not before it, and summable planned
+    hours.  Each one is split into the calendar months it overlaps (a few
+    rows per allocation, not one per day) and each month gets the share of
+    hours of the days it covers.
+    """
+    plans = allocations.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+                              & (F.col("end_date") >= F.col("start_date"))
+                              & nan_to_null("estimated_hours").isNotNull())
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"),
+                        F.expr("INTERVAL 1 MONTH"))
+    spread = plans.select("name", "start_date", "end_date", "estimated_hours",
+                          F.explode(months).alias("month"))
+    covered = (F.datediff(F.least("end_date", F.last_day("month")),
+                          F.greatest("start_date", "month")) + 1)
+    length = F.datediff("end_date", "start_date") + 1
+    return (spread.groupBy("name", "month")
+            .agg(F.sum(F.col("estimated_hours") * covered / length).alias("planned_hours")))
+
+
+def planned_vs_tracked_by_person_month(time_entries: DataFrame,
+                                       allocations: DataFrame) -> DataFrame:
+    """Planned hours (pro rata over planned days) next to tracked hours per person and month.
+
+    utilization = tracked_hours / planned_hours, NULL when nothing was planned.
+    """
+    tracked = (time_entries.where(F.col("date").isNotNull())
+               .groupBy("name", month_of("date").alias("month"))
+               .agg(F.coalesce(F.sum(_hours()), F.lit(0.0)).alias("tracked_hours"),
+                    F.count(F.lit(1)).alias("entry_count")))
+    both = planned_hours_by_month(allocations).join(tracked, ["name", "month"], "full")
+    planned = F.coalesce("planned_hours", F.lit(0.0))
+    worked = F.coalesce("tracked_hours", F.lit(0.0))
+    return both.select(
+        "name", "month", planned.alias("planned_hours"), worked.alias("tracked_hours"),
+        F.coalesce("entry_count", F.lit(0)).cast("long").alias("entry_count"),
+        F.when(planned > 0, worked / planned).alias("utilization"))
+
+
 ENTRIES_WITHOUT_ALLOCATION_SQL = """
 SELECT * FROM time_entries e WHERE NOT EXISTS (
   SELECT 1 FROM allocations a WHERE e.client = a.client AND e.project = a.project
@@ -261,3 +303,29 @@ WITH r AS (SELECT name, role, list_sort(list_distinct(list(project))) AS project
            FROM allocations WHERE role IS NOT NULL GROUP BY 1, 2)
 SELECT * FROM r WHERE name IN (SELECT name FROM r GROUP BY name HAVING count(*) > 1)
 """
+
+PLANNED_VS_TRACKED_BY_PERSON_MONTH_SQL = """
+WITH p AS (
+  SELECT name, start_date, end_date, estimated_hours,
+         CAST(unnest(generate_series(date_trunc('month', start_date), date_trunc('month', end_date),
+                                     INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM allocations
+  WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= start_date
+    AND estimated_hours IS NOT NULL AND NOT isnan(estimated_hours)),
+pm AS (
+  SELECT name, month,
+         sum(estimated_hours * (least(end_date, last_day(month)) - greatest(start_date, month) + 1)
+             / (end_date - start_date + 1)) AS planned_hours
+  FROM p GROUP BY name, month),
+t AS (
+  SELECT name, CAST(date_trunc('month', date) AS DATE) AS month,
+         coalesce(sum(CASE WHEN isnan(hours) THEN NULL ELSE hours END), 0) AS tracked_hours,
+         count(*) AS entry_count
+  FROM time_entries WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(pm.name, t.name) AS name, coalesce(pm.month, t.month) AS month,
+       coalesce(planned_hours, 0) AS planned_hours, coalesce(tracked_hours, 0) AS tracked_hours,
+       coalesce(entry_count, 0) AS entry_count,
+       CASE WHEN coalesce(planned_hours, 0) > 0
+            THEN coalesce(tracked_hours, 0) / planned_hours END AS utilization
+FROM pm FULL JOIN t ON pm.name = t.name AND pm.month = t.month
+"""

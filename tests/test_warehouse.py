@@ -44,6 +44,7 @@ PAIRS = [
     (tjobs.project_staffing_summary, timesheets.PROJECT_STAFFING_SUMMARY_SQL),
     (tjobs.person_role_conflicts, timesheets.PERSON_ROLE_CONFLICTS_SQL),
     (tjobs.team_project_components, graph.TEAM_PROJECT_COMPONENTS_SQL),
+    (tjobs.planned_vs_tracked_by_person_month, timesheets.PLANNED_VS_TRACKED_BY_PERSON_MONTH_SQL),
 ]
 
 
@@ -180,3 +181,14 @@ def test_jdbc_keeps_values(spark, small_root):
     back = read_jdbc(spark, url, "raw.allocations_copy")
     assert_same_rows(spark_rows(back.select(*[c.upper() if c.upper() in back.columns else c
                                                for c in plans.columns])), spark_rows(plans))
+
+
+def test_planned_hours_spread_by_day(spark):
+    # Made-up plan: 31 hours over 2024-01-17..2024-02-16 (31 days), 15 days in January.
+    plans = spark.createDataFrame(
+        [("C", "P", "Dev", "m1", "T", dt.date(2024, 1, 17), dt.date(2024, 2, 16), 31.0),
+         ("C", "P", "Dev", "m1", "T", dt.date(2024, 2, 10), dt.date(2024, 2, 1), 5.0)],
+        ALLOCATION_SCHEMA)
+    got = {str(r.month): r.planned_hours
+           for r in timesheets.planned_hours_by_month(plans).collect()}
+    assert got == {"2024-01-01": 15.0, "2024-02-01": 16.0}
