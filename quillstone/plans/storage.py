@@ -43,14 +43,16 @@ def keyed_table(df: DataFrame, table: str, key: str, sort_by: list[str] | None =
     count then need no shuffle: the reader reports the bucketing as the
     table's partitioning.  This takes the place of a B-tree index on the key.
 
-    Every writing task writes its own file per bucket; rows are not first
-    shuffled into one task per bucket, so a key holding a third of the rows
-    is written by many tasks instead of one.
+    Rows are first rebalanced on the key into as many partitions as buckets,
+    so each writing task normally holds one bucket and writes one file for
+    it; adaptive execution splits an oversized partition (a key holding a
+    third of the rows) over several tasks, each writing its own file of that
+    bucket, instead of funnelling it through one task.
     """
     spark = df.sparkSession
     _ensure_namespace(spark, table)
     n = buckets or default_buckets(spark)
-    (df.write.mode("overwrite").format("parquet")
+    (df.hint("rebalance", n, key).write.mode("overwrite").format("parquet")
      .bucketBy(n, key).sortBy(*(sort_by or [key])).saveAsTable(table))
     return spark.table(table)
 
@@ -58,12 +60,13 @@ def keyed_table(df: DataFrame, table: str, key: str, sort_by: list[str] | None =
 def month_partitioned_table(df: DataFrame, table: str, month_col: str = "month") -> DataFrame:
     """Store ``df`` partitioned by a month column so month filters prune whole folders.
 
-    Rows are not shuffled by month first: each writing task writes its share of
-    every month it holds, so one busy month is written by many tasks.
+    Rows are rebalanced on the month first, so each month is written as few
+    files; adaptive execution splits a busy month over several tasks instead
+    of funnelling it through one.
     """
     spark = df.sparkSession
     _ensure_namespace(spark, table)
-    (df.write.mode("overwrite").format("parquet")
+    (df.hint("rebalance", month_col).write.mode("overwrite").format("parquet")
      .partitionBy(month_col).saveAsTable(table))
     return spark.table(table)
 
