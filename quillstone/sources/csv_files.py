@@ -56,3 +56,19 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by ``write_csv_folder`` with a declared schema."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
+def read_log_csv(spark: SparkSession, path: str, schema: StructType,
+                 timestamp_format: str | None = None) -> DataFrame:
+    """Read header CSV log files with a declared schema, binding columns by position.
+
+    Malformed values do not stop the read: a timestamp that does not parse
+    becomes NULL and the row is kept (permissive mode).  Quoted fields may hold
+    commas, doubled quotes and line breaks.
+    """
+    reader = (spark.read.schema(schema)
+              .options(header="true", escape='"', quote='"', multiLine="true",
+                       mode="PERMISSIVE", encoding="UTF-8"))
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
+    return reader.csv(path)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 from quillstone.jobs import logs as jobs
 from quillstone.plans import log_report, log_storage
+from quillstone.session import fresh_dir
+from quillstone.sources.csv_files import read_log_csv
+from quillstone.sources.tables import LOG_SCHEMA
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -45,3 +50,17 @@ def test_csv_round_trip_is_exact(spark, scale):
     assert back.count() == original.count()
     assert original.exceptAll(back).count() == 0
     assert back.exceptAll(original).count() == 0
+
+
+def test_log_csv_keeps_rows_with_bad_stamps(spark):
+    folder = fresh_dir(spark, "log-csv-in")
+    os.makedirs(folder)
+    # Made-up log lines: one unparsable stamp, one quoted multi-line message.
+    with open(os.path.join(folder, "logs.csv"), "w", encoding="utf-8") as out:
+        out.write('timestamp,level,message\n'
+                  '2024-09-01 10:00:00,ERROR,"disk full, retry ""now""\nsecond line"\n'
+                  'not-a-date,INFO,hello\n')
+    rows = read_log_csv(spark, folder, LOG_SCHEMA).orderBy("level").collect()
+    assert [r.level for r in rows] == ["ERROR", "INFO"]
+    assert rows[0].message == 'disk full, retry "now"\nsecond line'
+    assert rows[1].timestamp is None and rows[1].message == "hello"

@@ -192,3 +192,17 @@ def test_planned_hours_spread_by_day(spark):
     got = {str(r.month): r.planned_hours
            for r in timesheets.planned_hours_by_month(plans).collect()}
     assert got == {"2024-01-01": 15.0, "2024-02-01": 16.0}
+
+
+def test_invalid_inputs_are_caught(spark):
+    entries, plans = _edge_tables(spark)
+    # Made-up faults: an entry without a name, and a repeated allocation.
+    no_name = entries.unionByName(spark.createDataFrame(
+        [("C1", "P1", None, "Build", dt.date(2023, 1, 3), 1.0, None, "Yes")], TIME_ENTRY_SCHEMA))
+    nulls = {(r.table_name, r.column_name): r.null_count
+             for r in checks.not_null_violations({"time_entries": no_name}).collect()}
+    assert nulls[("time_entries", "name")] == 1
+    repeated = plans.unionByName(plans.where("name = 'm1' AND project = 'P1'"))
+    assert warehouse.fct_tasks(entries, repeated).count() == 8
+    assert checks.primary_key_violations(warehouse.dim_projects(repeated),
+                                         warehouse.dim_team(repeated)).count() == 0
