@@ -142,3 +142,22 @@ def test_families_partition_templates(spark, mid_root):
                for r in rows if r.template.strip())
     messages = spark.read.parquet(f"{mid_root}/app_logs.parquet").where(F.col("message").isNotNull())
     assert sum(r.row_count for r in rows) == messages.count()
+
+
+def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
+    logs = spark.read.parquet(f"{data_dir('sf0.1')}/app_logs.parquet")
+    cut = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+    history = logs.where(F.col("timestamp") < F.lit(cut))
+    forecast = {r.date: r.forecast_rows for r in learn.volume_forecast(history).collect()}
+    actual = {r.d: r.n for r in logs.where(F.col("timestamp") >= F.lit(cut))
+              .groupBy(F.to_date("timestamp").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+              .collect()}
+    recent = [r.n for r in history.where(F.col("timestamp") >= F.lit(cut - dt.timedelta(days=56)))
+              .groupBy(F.to_date("timestamp").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+              .collect()]
+    flat = sum(recent) / len(recent)
+    days = sorted(forecast)
+    model_error = sum(abs(forecast[d] - actual.get(d, 0)) for d in days) / len(days)
+    flat_error = sum(abs(flat - actual.get(d, 0)) for d in days) / len(days)
+    assert min(days) == dt.date(2024, 10, 1)
+    assert model_error <= flat_error, (model_error, flat_error)
