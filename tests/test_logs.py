@@ -118,3 +118,25 @@ def test_late_arrivals_block_boundaries(spark):
         got = sorted((r.message, r.late_seconds)
                      for r in ops.late_arrivals(logs, block_rows=block).collect())
         assert got == [("m2", 1800.0), ("m4", 60.0)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_arrivals_match_running_maximum(spark, scale):
+    root = data_dir(scale)
+    logs = spark.read.parquet(f"{root}/app_logs.parquet")
+    ordered = (logs.select("timestamp", "level", "message",
+                           F.col("_metadata.row_index").alias("i"))
+               .orderBy("i").collect())
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    newest, expected = None, []
+    for r in ordered:
+        ts = r.timestamp
+        if ts is None or not (start <= ts.astimezone(dt.timezone.utc) < end):
+            continue
+        if newest is not None and newest > ts:
+            expected.append((r.i, (newest - ts).total_seconds()))
+        newest = ts if newest is None or ts > newest else newest
+    got = sorted((r.row_index, round(r.late_seconds, 6))
+                 for r in ops.late_arrivals(logs, block_rows=997).collect())
+    assert got == sorted((i, round(s, 6)) for i, s in expected)
