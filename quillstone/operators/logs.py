@@ -333,7 +333,7 @@ def late_arrivals(logs: DataFrame, block_rows: int = 1 << 20,
                   span: tuple[str, str] | None = (SPAN_START, SPAN_END)) -> DataFrame:
     """Rows written after a row with a later timestamp, with how late they are.
 
-    Write order is the storage order: file name, then row index inside the
+    Write order is the storage order: file path, then row index inside the
     file (Parquet's ``_metadata.row_index``).  ``newest_before`` is the
     greatest timestamp of all earlier-written rows; a row is late when its own
     stamp is older.  The running maximum is computed in two levels so no task
@@ -345,6 +345,7 @@ def late_arrivals(logs: DataFrame, block_rows: int = 1 << 20,
     """
     rows = logs.select(
         "timestamp", "level", "message",
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.row_index").alias("row_index"),
     ).where(F.col("timestamp").isNotNull())
@@ -352,15 +353,15 @@ def late_arrivals(logs: DataFrame, block_rows: int = 1 << 20,
         rows = rows.where((F.col("timestamp") >= instant(span[0]))
                           & (F.col("timestamp") < instant(span[1])))
     rows = rows.withColumn("block", F.floor(F.col("row_index") / F.lit(block_rows)))
-    blocks = rows.groupBy("file_name", "block").agg(F.max("timestamp").alias("block_max"))
-    earlier_blocks = (Window.orderBy("file_name", "block")
+    blocks = rows.groupBy("file_path", "block").agg(F.max("timestamp").alias("block_max"))
+    earlier_blocks = (Window.orderBy("file_path", "block")
                       .rowsBetween(Window.unboundedPreceding, -1))
-    prefix = blocks.select("file_name", "block",
+    prefix = blocks.select("file_path", "block",
                            F.max("block_max").over(earlier_blocks).alias("before_block"))
-    inside = (Window.partitionBy("file_name", "block").orderBy("row_index")
+    inside = (Window.partitionBy("file_path", "block").orderBy("row_index")
               .rowsBetween(Window.unboundedPreceding, -1))
     ranked = (rows.withColumn("before_row", F.max("timestamp").over(inside))
-              .join(prefix, ["file_name", "block"], "left"))
+              .join(prefix, ["file_path", "block"], "left"))
     newest = F.greatest("before_row", "before_block")
     late_seconds = (F.unix_micros(newest) - F.unix_micros("timestamp")) / F.lit(1e6)
     return (ranked.withColumn("newest_before", newest)
