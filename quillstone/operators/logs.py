@@ -340,8 +340,11 @@ def late_arrivals(logs: DataFrame, block_rows: int = 1 << 20,
     sees more than ``block_rows`` raw rows: a prefix maximum over per-block
     maxima, then a running maximum inside each block.
 
-    Stamps outside ``span`` are clock faults: they are neither judged nor
-    used as the newest row (pass ``span=None`` to judge every stamp).
+    Every row with a timestamp is judged, but only stamps inside ``span``
+    count as the newest row: a clock fault that jumps into the future would
+    otherwise make every later row look late.  A row stamped before the span
+    (a clock reset) is judged like any other.  ``span=None`` lets every stamp
+    count.
     """
     rows = logs.select(
         "timestamp", "level", "message",
@@ -349,18 +352,20 @@ def late_arrivals(logs: DataFrame, block_rows: int = 1 << 20,
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.row_index").alias("row_index"),
     ).where(F.col("timestamp").isNotNull())
+    reference = F.col("timestamp")
     if span is not None:
-        rows = rows.where((F.col("timestamp") >= instant(span[0]))
-                          & (F.col("timestamp") < instant(span[1])))
-    rows = rows.withColumn("block", F.floor(F.col("row_index") / F.lit(block_rows)))
-    blocks = rows.groupBy("file_path", "block").agg(F.max("timestamp").alias("block_max"))
+        inside_span = (reference >= instant(span[0])) & (reference < instant(span[1]))
+        reference = F.when(inside_span, reference)
+    rows = rows.withColumn("block", F.floor(F.col("row_index") / F.lit(block_rows))) \
+               .withColumn("reference", reference)
+    blocks = rows.groupBy("file_path", "block").agg(F.max("reference").alias("block_max"))
     earlier_blocks = (Window.orderBy("file_path", "block")
                       .rowsBetween(Window.unboundedPreceding, -1))
     prefix = blocks.select("file_path", "block",
                            F.max("block_max").over(earlier_blocks).alias("before_block"))
     inside = (Window.partitionBy("file_path", "block").orderBy("row_index")
               .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = (rows.withColumn("before_row", F.max("timestamp").over(inside))
+    ranked = (rows.withColumn("before_row", F.max("reference").over(inside))
               .join(prefix, ["file_path", "block"], "left"))
     newest = F.greatest("before_row", "before_block")
     late_seconds = (F.unix_micros(newest) - F.unix_micros("timestamp")) / F.lit(1e6)

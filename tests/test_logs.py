@@ -132,11 +132,12 @@ def test_late_arrivals_match_running_maximum(spark, scale):
     newest, expected = None, []
     for r in ordered:
         ts = r.timestamp
-        if ts is None or not (start <= ts.astimezone(dt.timezone.utc) < end):
+        if ts is None:
             continue
         if newest is not None and newest > ts:
             expected.append((r.i, (newest - ts).total_seconds()))
-        newest = ts if newest is None or ts > newest else newest
+        if start <= ts.astimezone(dt.timezone.utc) < end:
+            newest = ts if newest is None or ts > newest else newest
     got = sorted((r.row_index, round(r.late_seconds, 6))
                  for r in ops.late_arrivals(logs, block_rows=997).collect())
     assert got == sorted((i, round(s, 6)) for i, s in expected)
