@@ -123,3 +123,26 @@ def test_drop_folder_stream_reads_real_files(spark, mid_root):
                                            fresh_dir(spark, "drop-stream-cp")).awaitTermination()
     expected = spark_rows(ingest_time_entry_exports(files).drop("modified_at"))
     assert_same_rows(spark_rows(spark.table(table).drop("batch_id")), expected)
+
+
+def test_watermark_drops_rows_later_than_the_limit(spark):
+    folder = fresh_dir(spark, "watermark-input")
+    utc = dt.timezone.utc
+    # Made-up batches: the second holds a row older than the one-hour lateness limit.
+    first = [(dt.datetime(2024, 3, 1, 10, 1, tzinfo=utc), "ERROR", "a"),
+             (dt.datetime(2024, 3, 1, 12, 0, tzinfo=utc), "ERROR", "b")]
+    second = [(dt.datetime(2024, 3, 1, 10, 5, tzinfo=utc), "ERROR", "too late"),
+              (dt.datetime(2024, 3, 1, 11, 30, tzinfo=utc), "ERROR", "in time"),
+              (dt.datetime(2024, 3, 1, 15, 0, tzinfo=utc), "ERROR", "c")]
+    table = "stream.watermark_test"
+    checkpoint = fresh_dir(spark, "watermark-cp")
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, "timestamp timestamp, level string, message string") \
+            .coalesce(1).write.parquet(f"{folder}/b{i}")
+        stream = log_streams.read_log_stream(spark, f"{folder}/*", files_per_batch=1)
+        query = log_streams.publish_final_windows(
+            log_streams.error_windows(stream, lateness="1 hour"), table, checkpoint)
+        query.awaitTermination()
+    got = sorted((r.window_start.astimezone(utc).strftime("%H:%M"), r.error_count)
+                 for r in spark.table(table).collect())
+    assert got == [("10:00", 1), ("11:30", 1), ("12:00", 1)]

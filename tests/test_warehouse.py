@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +207,36 @@ def test_invalid_inputs_are_caught(spark):
     assert warehouse.fct_tasks(entries, repeated).count() == 8
     assert checks.primary_key_violations(warehouse.dim_projects(repeated),
                                          warehouse.dim_team(repeated)).count() == 0
+
+
+def test_components_match_union_find_with_a_hub(spark):
+    rng = random.Random(11)
+    names = [f"n{i:03d}" for i in range(300)]
+    # Made-up links: a hub project holding a third of the names, plus random small projects.
+    edges = [(n, "hub") for n in names[:100]]
+    edges += [(rng.choice(names), f"p{rng.randrange(120)}") for _ in range(260)]
+    edges += [(n, f"solo-{n}") for n in names]
+    df = spark.createDataFrame(edges, "name string, project string")
+    got = {r.name: (r.component, r.component_size)
+           for r in graph.member_components(df, "name", ["project"]).collect()}
+    parent = {n: n for n in names}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_project = {}
+    for n, p in edges:
+        by_project.setdefault(p, []).append(n)
+    for members in by_project.values():
+        for other in members[1:]:
+            a, b = find(members[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for n in names:
+        groups.setdefault(find(n), []).append(n)
+    expected = {n: (min(g), len(g)) for g in groups.values() for n in g}
+    assert got == expected
