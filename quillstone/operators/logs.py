@@ -205,13 +205,21 @@ def message_template(c: str | Column = "message") -> Column:
 
 
 def message_templates(logs: DataFrame) -> DataFrame:
-    """Messages grouped by number-masked template with counts and first/last sighting."""
-    return (logs.where(F.col("message").isNotNull())
-            .groupBy(message_template("message").alias("template"))
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct("message").alias("distinct_messages"),
-                 F.min("timestamp").alias("first_seen"),
-                 F.max("timestamp").alias("last_seen")))
+    """Messages grouped by number-masked template with counts and first/last sighting.
+
+    Rows are first reduced to one per exact message (a map-side partial
+    aggregate collapses repeated lines), so the template is computed once
+    per distinct message and counting distinct messages needs no extra pass.
+    """
+    per_message = (logs.where(F.col("message").isNotNull())
+                   .groupBy("message")
+                   .agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("first"),
+                        F.max("timestamp").alias("last")))
+    return (per_message.groupBy(message_template("message").alias("template"))
+            .agg(F.sum("rows").alias("row_count"),
+                 F.count(F.lit(1)).alias("distinct_messages"),
+                 F.min("first").alias("first_seen"),
+                 F.max("last").alias("last_seen")))
 
 
 def duplicate_lines(logs: DataFrame) -> DataFrame:
