@@ -44,8 +44,9 @@ def message_families(logs: DataFrame, min_words: int = 3) -> DataFrame:
     word_hashes = F.transform("tokens", lambda t, i: F.xxhash64(t, i))
     templates = checkpointed(
         logs.where(F.col("message").isNotNull())
+        .groupBy("message").agg(F.count(F.lit(1)).alias("rows"))
         .groupBy(message_template("message").alias("template"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
+        .agg(F.sum("rows").alias("row_count"))
         .select("template", "row_count", tokens.alias("tokens"),
                 F.xxhash64("template").alias("tid"))
         .select("*", F.size("tokens").alias("words"), word_hashes.alias("hashes"))
