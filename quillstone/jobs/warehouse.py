@@ -130,6 +130,11 @@ def ingest_allocation_exports(spark: SparkSession, root: str) -> DataFrame:
     return exports.ingest_allocation_exports(read_export_files(pin_utc(spark), root))
 
 
+def export_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per routed export file: header check, physical lines, parsed and faulty records."""
+    return exports.ingest_summary(read_export_files(pin_utc(spark), root))
+
+
 def export_duplicate_files(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_files(read_export_files(pin_utc(spark), root))
 

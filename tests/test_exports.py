@@ -180,3 +180,26 @@ def test_loaded_tables_refuse_over_long_text(spark):
         bad.write.insertInto("fact.fct_tasks")
     padded = dict(row, billable="Yes" + " " * 10)
     spark.createDataFrame([padded], fact.schema).write.insertInto("fact.fct_tasks")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_summary_matches_csv_module(spark, scale):
+    root = data_dir(scale)
+    files = spark.read.parquet(f"{root}/export_files.parquet")
+    pairs = [(r.file_name, r.body) for r in files.collect()]
+    got = {r.file_name: r for r in exports.ingest_summary(files).collect()}
+    for route, prefix in exports.ROUTES.items():
+        parsed = brute_force_parse(pairs, route)
+        for name, body in pairs:
+            if body is None or not (name.startswith(prefix) and name.endswith(".csv")):
+                assert name not in got or got[name].route != route
+                continue
+            rows = [p for p in parsed if p[0] == name]
+            records = [r for r in csv.reader(io.StringIO(body.lstrip("\ufeff"), newline="")) if r]
+            lines = [x for x in body.split("\n")[1:] if x.rstrip("\r")]
+            summary = got[name]
+            assert summary.route == route
+            assert summary.header_ok == (",".join(records[0]) == exports.EXPECTED_HEADERS[route])
+            assert summary.data_lines == len(lines)
+            assert summary.records == len(rows)
+            assert summary.invalid_records == sum(1 for p in rows if not p[-1])
