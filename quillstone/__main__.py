@@ -20,6 +20,7 @@ JOB_MODULES = (warehouse, timesheets, logs, streams)
 
 
 def find_job(name: str):
+    """The job function of that name, or None."""
     for module in JOB_MODULES:
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
@@ -28,6 +29,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m quillstone", description=__doc__.split("\n")[0])
     parser.add_argument("job")
     parser.add_argument("data_root")

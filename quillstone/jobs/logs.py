@@ -52,74 +52,92 @@ def log_level_month_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_counts_by_level_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and messages per level after trimming and upper-casing the level text."""
     return ops.counts_by_level_normalized(_logs(spark, root))
 
 
 def log_hourly_level_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per whole UTC hour and exact level."""
     return ops.hourly_level_counts(_logs(spark, root))
 
 
 def log_daily_error_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of ERROR rows per UTC day."""
     return ops.daily_error_rate(_logs(spark, root))
 
 
 def log_error_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ERROR rows with a running total that restarts each month."""
     return ops.error_running_total(_logs(spark, root))
 
 
 def log_level_month_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Rows by level and month with per-level subtotals and a grand total."""
     return ops.level_month_rollup(_logs(spark, root))
 
 
 def log_silent_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of more than an hour without any log row."""
     return ops.silent_gaps(_logs(spark, root))
 
 
 def log_top_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most frequent messages with their share of all messages."""
     return ops.top_messages(_logs(spark, root))
 
 
 def log_message_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Messages grouped into number-masked templates with counts and first/last sighting."""
     return ops.message_templates(_logs(spark, root))
 
 
 def log_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Log lines written more than once, with their number of copies."""
     return ops.duplicate_lines(_logs(spark, root))
 
 
 def log_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row of missing, empty, out-of-span and repeated value counts."""
     return ops.null_profile(_logs(spark, root))
 
 
 def log_day_over_day_change(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per UTC day next to the calendar day before."""
     return ops.day_over_day_change(_logs(spark, root))
 
 
 def log_error_burst_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose ERROR share is at least three times the overall share."""
     return ops.error_burst_days(_logs(spark, root))
 
 
 def log_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days of 2024 whose volume is over three deviations off the previous 28 days."""
     return ops.anomaly_days(_logs(spark, root))
 
 
 def log_message_length_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Message length statistics per exact level."""
     return ops.message_length_by_level(_logs(spark, root))
 
 
 def log_out_of_span_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows stamped outside 2024 (clock resets, future times)."""
     return ops.out_of_span_rows(_logs(spark, root))
 
 
 def log_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows written after rows with later timestamps, and how late they are."""
     return ops.late_arrivals(_logs(spark, root))
 
 
 def log_weekday_hour_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and ERROR rows per ISO weekday and hour of day."""
     return ops.weekday_hour_heatmap(_logs(spark, root))
 
 
 def log_distinct_messages_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct messages per level."""
     return ops.distinct_messages_by_level(_logs(spark, root))
 
 
@@ -144,14 +162,17 @@ def export_logs_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_messages_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct messages per level (HyperLogLog++)."""
     return sketches.approx_distinct_messages_by_level(_logs(spark, root))
 
 
 def approx_top_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages making up at least one percent of all messages, found with a frequent-items sketch."""
     return sketches.approx_top_messages(_logs(spark, root))
 
 
 def approx_message_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of message length per level."""
     return sketches.approx_message_length_quantiles(_logs(spark, root))
 
 

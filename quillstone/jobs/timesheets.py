@@ -19,54 +19,67 @@ def _plans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entries_without_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Time entries that match no allocation on client, project, name and task."""
     return ops.entries_without_allocation(_entries(spark, root), _plans(spark, root))
 
 
 def entries_outside_allocation_window(spark: SparkSession, root: str) -> DataFrame:
+    """Time entries dated outside the planned dates of a matching allocation."""
     return ops.entries_outside_allocation_window(_entries(spark, root), _plans(spark, root))
 
 
 def tracked_hours_by_project_month(spark: SparkSession, root: str) -> DataFrame:
+    """Entries and tracked hours per client, project and month."""
     return ops.tracked_hours_by_project_month(_entries(spark, root))
 
 
 def billable_hours_by_client_month(spark: SparkSession, root: str) -> DataFrame:
+    """Billable, non-billable and unclassified hours per client and month."""
     return ops.billable_hours_by_client_month(_entries(spark, root))
 
 
 def allocation_overrun(spark: SparkSession, root: str) -> DataFrame:
+    """Allocations whose tracked hours exceed the planned hours."""
     return ops.allocation_overrun(_entries(spark, root), _plans(spark, root))
 
 
 def distinct_members_per_project(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct people and entries per client and project."""
     return ops.distinct_members_per_project(_entries(spark, root))
 
 
 def top_trackers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The five people with the most tracked hours in each month."""
     return ops.top_trackers_by_month(_entries(spark, root))
 
 
 def weekly_hours_per_person(spark: SparkSession, root: str) -> DataFrame:
+    """Entries and tracked hours per person and ISO week."""
     return ops.weekly_hours_per_person(_entries(spark, root))
 
 
 def dedupe_time_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct time entries with their number of copies."""
     return ops.dedupe_time_entries(_entries(spark, root))
 
 
 def tracked_hours_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's daily hours with a running total over the year."""
     return ops.tracked_hours_running_total(_entries(spark, root))
 
 
 def project_staffing_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Planned people and hours next to tracking people and hours, per project."""
     return ops.project_staffing_summary(_entries(spark, root), _plans(spark, root))
 
 
 def person_role_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """People planned under more than one role, with the projects of each role."""
     return ops.person_role_conflicts(_plans(spark, root))
 
 
 def team_project_components(spark: SparkSession, root: str) -> DataFrame:
+    """People grouped into teams connected through shared projects."""
     return graph.team_project_components(_entries(spark, root), _plans(spark, root))
 
 

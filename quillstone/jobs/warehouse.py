@@ -41,6 +41,7 @@ def fct_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the required columns of the raw tables and the task fact."""
     entries, plans = _inputs(spark, root)
     tables = {"time_entries": entries, "allocations": plans,
               "fct_tasks": warehouse.fct_tasks(entries, plans)}
@@ -48,11 +49,13 @@ def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated or NULL keys of the project and team dimensions."""
     _, plans = _inputs(spark, root)
     return checks.primary_key_violations(warehouse.dim_projects(plans), warehouse.dim_team(plans))
 
 
 def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Task-fact keys missing from their dimension."""
     entries, plans = _inputs(spark, root)
     fact = warehouse.fact_with_natural_keys(entries, plans)
     return checks.foreign_key_violations(fact, warehouse.dim_projects(plans),
@@ -60,6 +63,7 @@ def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def max_length_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Text values longer than the warehouse column limits."""
     entries, plans = _inputs(spark, root)
     return checks.max_length_violations({"time_entries": entries, "allocations": plans})
 
@@ -78,11 +82,13 @@ def quarantine_time_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def allocation_date_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Allocations with missing or reversed planned dates."""
     _, plans = _inputs(spark, root)
     return checks.allocation_date_issues(plans)
 
 
 def name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """People whose name is spelled in more than one way."""
     entries, plans = _inputs(spark, root)
     return checks.name_variants(entries, plans)
 
@@ -94,6 +100,7 @@ def hours_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hours_report_true_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked against allocated hours without the name join's multiplication."""
     entries, plans = _inputs(spark, root)
     return reports.hours_report_true_totals(entries, plans)
 
@@ -119,14 +126,17 @@ def append_raw_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_file_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Every file of the drop folder with the table it feeds."""
     return exports.export_file_routes(read_export_files(pin_utc(spark), root))
 
 
 def ingest_time_entry_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Typed time-entry rows parsed from every routed export."""
     return exports.ingest_time_entry_exports(read_export_files(pin_utc(spark), root))
 
 
 def ingest_allocation_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Typed allocation rows parsed from every routed export."""
     return exports.ingest_allocation_exports(read_export_files(pin_utc(spark), root))
 
 
@@ -136,6 +146,7 @@ def export_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_duplicate_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files of the drop folder whose content repeats another file."""
     return duplicate_files(read_export_files(pin_utc(spark), root))
 
 

@@ -59,6 +59,7 @@ def key_violations(dim: DataFrame, table: str, key: str, natural: str) -> DataFr
 
 
 def primary_key_violations(dim_projects: DataFrame, dim_team: DataFrame) -> DataFrame:
+    """Key violations of both dimensions, labelled by table."""
     return key_violations(dim_projects, "dim_projects", "project_id", "project").unionByName(
         key_violations(dim_team, "dim_team", "member_id", "name"))
 
@@ -102,6 +103,7 @@ def length_violations(df: DataFrame, table: str, limits: dict[str, int]) -> Data
 
 def max_length_violations(tables: dict[str, DataFrame],
                           limits: dict[str, dict[str, int]] = TEXT_LIMITS) -> DataFrame:
+    """Length violations of every listed table and column."""
     parts = [length_violations(tables[name], name, cols) for name, cols in limits.items()
              if name in tables]
     return reduce(DataFrame.unionByName, parts)

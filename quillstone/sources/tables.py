@@ -58,6 +58,7 @@ EXPORT_FILE_SCHEMA = T.StructType(
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one table under a data root."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -67,16 +68,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The application log table (timestamp, level, message)."""
     return read_table(spark, root, "app_logs")
 
 
 def read_time_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The raw time-entry table."""
     return read_table(spark, root, "time_entries")
 
 
 def read_allocations(spark: SparkSession, root: str) -> DataFrame:
+    """The raw staffing-allocation table."""
     return read_table(spark, root, "allocations")
 
 
 def read_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """The drop-folder table (file_name, modified_at, body)."""
     return read_table(spark, root, "export_files")
