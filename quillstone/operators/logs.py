@@ -237,18 +237,28 @@ def _outside_span(start: str = SPAN_START, end: str = SPAN_END) -> Column:
 def null_profile(logs: DataFrame) -> DataFrame:
     """One row of missing and odd value counts.
 
-    Distinct rows are counted as distinct structs: a struct is never NULL
-    itself, so rows with NULL fields are compared like any other.
+    Rows are first grouped into distinct rows with their number of copies
+    (NULLs compare equal in grouping), a map-side partial aggregate that
+    collapses repeats.  Every figure is then a weighted count over the
+    distinct rows, and duplicate_rows is the total minus the distinct count,
+    all in one pass over the table.
     """
-    return logs.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("timestamp").isNull()).alias("null_timestamp"),
-        F.count_if(F.col("level").isNull()).alias("null_level"),
-        F.count_if(F.col("message").isNull()).alias("null_message"),
-        F.count_if(F.regexp_replace("message", r"\s", "") == "").alias("empty_message"),
-        F.count_if(_outside_span()).alias("outside_2024"),
-        (F.count(F.lit(1))
-         - F.count_distinct(F.struct("timestamp", "level", "message"))).alias("duplicate_rows"),
+    copies = F.col("copies")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, copies)), F.lit(0)).cast("long")
+
+    distinct_rows = (logs.groupBy("timestamp", "level", "message")
+                     .agg(F.count(F.lit(1)).alias("copies")))
+    return distinct_rows.agg(
+        F.coalesce(F.sum(copies), F.lit(0)).cast("long").alias("total_rows"),
+        rows_where(F.col("timestamp").isNull()).alias("null_timestamp"),
+        rows_where(F.col("level").isNull()).alias("null_level"),
+        rows_where(F.col("message").isNull()).alias("null_message"),
+        rows_where(F.regexp_replace("message", r"\s", "") == "").alias("empty_message"),
+        rows_where(_outside_span()).alias("outside_2024"),
+        (F.coalesce(F.sum(copies), F.lit(0)) - F.count(F.lit(1))).cast("long")
+        .alias("duplicate_rows"),
     )
 
 
