@@ -6,7 +6,7 @@ totals) so the models see one row per distinct input rather than per log line.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
     HashingTF,
@@ -28,31 +28,44 @@ LEVEL_LABELS = ["INFO", "WARNING", "ERROR", "DEBUG"]
 HASH_FEATURES = 1 << 18
 
 
-def level_classifier(logs: DataFrame) -> DataFrame:
-    """Predict a level for every distinct message from its words.
+def _message_text() -> F.Column:
+    return F.concat_ws(" ", message_template("message"), F.col("message"))
+
+
+def fit_level_classifier(logs: DataFrame) -> PipelineModel:
+    """Train the level classifier on rows with one of the four standard levels.
 
-    Training rows are messages with one of the four standard levels, reduced
-    to one row per (message, level) with its row count as weight.  Words come
-    from the number-masked template plus the raw text, hashed into a sparse
-    vector; a multinomial naive Bayes model learns from one aggregation pass
-    and is deterministic for the same data.
+    Rows are reduced to one per (message, level) with its row count as
+    weight.  Words come from the number-masked template plus the raw text,
+    hashed into a sparse vector; a multinomial naive Bayes model learns from
+    one aggregation pass and is deterministic for the same data.
     """
     labelled = (logs.where(F.col("message").isNotNull() & F.col("level").isin(*LEVEL_LABELS))
                 .groupBy("message", "level").agg(F.count(F.lit(1)).cast("double").alias("weight")))
-    text = F.concat_ws(" ", message_template("message"), F.col("message"))
     indexer = StringIndexer(inputCol="level", outputCol="label", stringOrderType="alphabetAsc")
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}<>]+")
     hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_FEATURES)
     bayes = NaiveBayes(featuresCol="features", labelCol="label", weightCol="weight",
                        modelType="multinomial", smoothing=1.0)
-    model = Pipeline(stages=[indexer, tokens, hashed, bayes]).fit(labelled.withColumn("text", text))
-    labels = model.stages[0].labels
-    to_level = IndexToString(inputCol="prediction", outputCol="predicted_level", labels=labels)
-    messages = logs.where(F.col("message").isNotNull()).select("message").distinct()
-    scored = model.transform(messages.withColumn("text", text))
+    return Pipeline(stages=[indexer, tokens, hashed, bayes]).fit(
+        labelled.withColumn("text", _message_text()))
+
+
+def predict_levels(model: PipelineModel, messages: DataFrame) -> DataFrame:
+    """(message, predicted_level) for a DataFrame with a ``message`` column."""
+    to_level = IndexToString(inputCol="prediction", outputCol="predicted_level",
+                             labels=model.stages[0].labels)
+    scored = model.transform(messages.select("message").withColumn("text", _message_text()))
     return to_level.transform(scored).select("message", "predicted_level")
 
 
+def level_classifier(logs: DataFrame) -> DataFrame:
+    """Predict a level for every distinct non-NULL message, learning from the labelled rows."""
+    model = fit_level_classifier(logs)
+    messages = logs.where(F.col("message").isNotNull()).select("message").distinct()
+    return predict_levels(model, messages)
+
+
 def volume_forecast(logs: DataFrame, horizon_days: int = 28, history_weeks: int = 8,
                     level: str = ERROR_LEVEL) -> DataFrame:
     """Forecast daily rows and ERROR rows for ``horizon_days`` after the data ends.

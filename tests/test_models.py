@@ -161,3 +161,16 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
     flat_error = sum(abs(flat - actual.get(d, 0)) for d in days) / len(days)
     assert min(days) == dt.date(2024, 10, 1)
     assert model_error <= flat_error, (model_error, flat_error)
+
+
+def test_classifier_held_out_accuracy(spark):
+    logs = spark.read.parquet(f"{data_dir('sf0.01')}/app_logs.parquet")
+    labelled = logs.where(F.col("message").isNotNull() & F.col("level").isin(*learn.LEVEL_LABELS))
+    held = F.pmod(F.xxhash64("message", F.lit(3)), F.lit(5)) == 0
+    model = learn.fit_level_classifier(labelled.where(~held))
+    test = labelled.where(held)
+    predicted = learn.predict_levels(model, test.select("message").distinct())
+    scored = test.join(predicted, "message")
+    accuracy = scored.where(F.col("level") == F.col("predicted_level")).count() / test.count()
+    majority = (test.groupBy("level").count().orderBy(F.desc("count")).first()[1]) / test.count()
+    assert accuracy >= majority, (accuracy, majority)
