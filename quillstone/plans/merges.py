@@ -10,7 +10,9 @@ operations whose rerun is harmless:
   the greatest arrival order (file modification time, file name, line), chosen
   with ``max_by`` over the stored rows plus the new records.  ``max_by`` is a
   partial aggregate, so a key with many records is reduced before the
-  shuffle.  Applying the same file twice yields the same winners.
+  shuffle.  Applying the same file twice yields the same winners.  The merged
+  rows are written as a new version of the table before the table is pointed
+  at it, so a failed merge leaves the previous state intact.
 """
 
 from __future__ import annotations
@@ -19,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstone.functions.columns import day_of
-from quillstone.plans.storage import replace_partitions, replace_table
-from quillstone.session import checkpointed
+from quillstone.plans.storage import publish_version, replace_partitions
 
 ALLOCATION_KEY = ["client", "project", "name", "task"]
 ALLOCATION_VALUES = ["role", "start_date", "end_date", "estimated_hours"]
@@ -62,7 +63,7 @@ def merge_latest_allocations(records: DataFrame, table: str) -> DataFrame:
     row = F.struct(*[c for c in records.columns if c not in ALLOCATION_KEY])
     latest = (incoming.groupBy(*ALLOCATION_KEY).agg(F.max_by(row, order).alias("r"))
               .select(*ALLOCATION_KEY, "r.*"))
-    return replace_table(checkpointed(latest), table)
+    return publish_version(latest, table)
 
 
 UPSERT_DAILY_LOG_COUNTS_SQL = """

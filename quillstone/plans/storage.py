@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillstone.session import ensure_database
+from quillstone.session import ensure_database, fresh_dir
 
 
 def _ensure_namespace(spark: SparkSession, table: str) -> None:
@@ -91,3 +91,24 @@ def replace_partitions(df: DataFrame, table: str, partition_by: list[str]) -> Da
     finally:
         spark.conf.set(key, previous)
     return spark.table(table)
+
+
+def publish_version(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as a new version of ``table`` and then point the table at it.
+
+    The rows go to a fresh folder first; only after that write has committed
+    is the table's location switched, a single catalog change.  A failure
+    while writing leaves the table on its previous, complete version, and
+    ``df`` may read the table it replaces (the old version is never
+    overwritten).
+    """
+    spark = df.sparkSession
+    _ensure_namespace(spark, table)
+    path = fresh_dir(spark, "table-" + table.replace(".", "-"))
+    df.write.format("parquet").save(path)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")
+    return spark.table(table)
