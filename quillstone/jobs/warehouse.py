@@ -105,6 +105,12 @@ def hours_report_true_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.hours_report_true_totals(entries, plans)
 
 
+def hours_report_in_window(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked hours inside each allocation's planned dates against the planned hours."""
+    entries, plans = _inputs(spark, root)
+    return reports.hours_report_in_window(entries, plans)
+
+
 def hours_report_keyed(spark: SparkSession, root: str) -> DataFrame:
     """The hours report over copies of both tables bucketed by name.
 

@@ -55,6 +55,38 @@ def hours_report_true_totals(time_entries: DataFrame, allocations: DataFrame,
     return hours_report(time_entries, allocations, threshold, fan_out=False)
 
 
+def hours_report_in_window(time_entries: DataFrame, allocations: DataFrame,
+                           threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Tracked hours inside each allocation's planned dates against its planned hours.
+
+    Per (name, role): total_tracked_hours sums, over the person's allocations
+    in that role, the hours of the person's entries dated from the planned
+    start to the planned end (an entry inside two windows counts for both);
+    total_allocated_hours sums each allocation's planned hours once.
+    Allocations without both dates track nothing.  Groups above the tracked
+    threshold, ordered like the hours report.
+
+    Entries are first summed per person and day, and each allocation is
+    expanded into its planned days; the two meet in an equi-join on
+    (name, day), so the work grows with planned days, never with pairs of
+    entries and allocations.
+    """
+    daily = (time_entries.where(F.col("date").isNotNull())
+             .groupBy("name", "date").agg(F.sum(nan_to_null("hours")).alias("day_hours")))
+    windows = allocations.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+                                & (F.col("end_date") >= F.col("start_date")))
+    plan_days = windows.select("name", "role",
+                               F.explode(F.sequence("start_date", "end_date")).alias("date"))
+    tracked = (plan_days.join(daily, ["name", "date"])
+               .groupBy("name", "role").agg(F.sum("day_hours").alias("total_tracked_hours")))
+    planned = (allocations.groupBy("name", "role")
+               .agg(F.sum(nan_to_null("estimated_hours")).alias("total_allocated_hours")))
+    return (planned.join(tracked, ["name", "role"], "inner")
+            .select("name", "role", "total_tracked_hours", "total_allocated_hours")
+            .where(F.col("total_tracked_hours") > F.lit(threshold))
+            .orderBy(F.desc_nulls_first("total_allocated_hours"), F.asc("name"), F.asc("role")))
+
+
 HOURS_REPORT_SQL = """
 SELECT a.name, a.role,
        sum(CASE WHEN isnan(e.hours) THEN NULL ELSE e.hours END) AS total_tracked_hours,
@@ -77,3 +109,21 @@ FROM a JOIN e ON a.name = e.name
 WHERE e.t > 100
 ORDER BY total_allocated_hours DESC NULLS FIRST, a.name, a.role
 """
+
+HOURS_REPORT_IN_WINDOW_SQL = """
+WITH tracked AS (
+  SELECT a.name, a.role, sum(CASE WHEN isnan(e.hours) THEN NULL ELSE e.hours END) AS t
+  FROM allocations a JOIN time_entries e
+    ON e.name = a.name AND e.date BETWEEN a.start_date AND a.end_date
+  WHERE a.start_date IS NOT NULL AND a.end_date IS NOT NULL AND a.end_date >= a.start_date
+  GROUP BY a.name, a.role),
+planned AS (
+  SELECT name, role,
+         sum(CASE WHEN isnan(estimated_hours) THEN NULL ELSE estimated_hours END) AS p
+  FROM allocations GROUP BY name, role)
+SELECT planned.name, planned.role, tracked.t AS total_tracked_hours,
+       planned.p AS total_allocated_hours
+FROM planned JOIN tracked ON planned.name = tracked.name AND planned.role = tracked.role
+WHERE tracked.t > 100
+ORDER BY total_allocated_hours DESC NULLS FIRST, planned.name, planned.role
+"""

@@ -30,6 +30,7 @@ PAIRS = [
     (wjobs.hours_report, reports.HOURS_REPORT_SQL),
     (wjobs.hours_report_true_totals, reports.HOURS_REPORT_TRUE_TOTALS_SQL),
     (wjobs.hours_report_keyed, reports.HOURS_REPORT_SQL),
+    (wjobs.hours_report_in_window, reports.HOURS_REPORT_IN_WINDOW_SQL),
     (wjobs.export_file_routes, exports.EXPORT_FILE_ROUTES_SQL),
     (wjobs.export_duplicate_files, files.EXPORT_DUPLICATE_FILES_SQL),
     (tjobs.entries_without_allocation, timesheets.ENTRIES_WITHOUT_ALLOCATION_SQL),
