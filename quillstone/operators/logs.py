@@ -187,11 +187,12 @@ def top_messages(logs: DataFrame, k: int = 20) -> DataFrame:
 
     ``orderBy(...).limit(k)`` plans as a per-partition top-k followed by a
     merge of k rows per partition, so the ranking never gathers all distinct
-    messages in one task.
+    messages in one task.  The total is summed from the same per-message
+    counts, whose shuffle Spark reuses, so the table is scanned once.
     """
-    with_message = logs.where(F.col("message").isNotNull())
-    total = with_message.select(F.count(F.lit(1))).scalar()
-    counted = with_message.groupBy("message").agg(F.count(F.lit(1)).alias("row_count"))
+    counted = (logs.where(F.col("message").isNotNull())
+               .groupBy("message").agg(F.count(F.lit(1)).alias("row_count")))
+    total = counted.select(F.sum("row_count")).scalar()
     top = counted.orderBy(F.desc("row_count"), F.asc("message")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("row_count"), F.asc("message")))
     return top.select(rank.cast("int").alias("rank"), "message", "row_count",
