@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quillstone.functions.columns import day_of, nan_to_null
 from quillstone.operators.logs import ERROR_LEVEL, message_template
+from quillstone.session import checkpointed
 
 # The levels a classifier may predict.
 LEVEL_LABELS = ["INFO", "WARNING", "ERROR", "DEBUG"]
@@ -74,11 +75,13 @@ def volume_forecast(logs: DataFrame, horizon_days: int = 28, history_weeks: int
     day, so a few stray future stamps do not move it.  Each forecast day gets
     the mean (and a two-sigma band) of the same weekday over the last
     ``history_weeks`` weeks before the end; days without rows count 0.
+    The per-day counts are checkpointed (one row per day), so the log table
+    is scanned once although the series is read three times.
     """
-    daily = (logs.where(F.col("timestamp").isNotNull())
-             .groupBy(day_of("timestamp").alias("date"))
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.count_if(F.col("level") == level).alias("errors")))
+    daily = checkpointed(logs.where(F.col("timestamp").isNotNull())
+                         .groupBy(day_of("timestamp").alias("date"))
+                         .agg(F.count(F.lit(1)).alias("rows"),
+                              F.count_if(F.col("level") == level).alias("errors")))
     median = daily.select(F.percentile_approx("rows", 0.5)).scalar()
     end = daily.where(F.col("rows") * 10 >= median).select(F.max("date")).scalar()
     start = F.date_sub(end, 7 * history_weeks - 1)
