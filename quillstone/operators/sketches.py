@@ -1,9 +1,8 @@
 """Approximate and sampled log summaries that run in bounded memory per task.
 
 * distinct messages per level: HyperLogLog++ (``approx_count_distinct``);
-* heavy-hitter messages: a frequent-items sketch finds every candidate above a
-  support threshold, then the candidates (at most 1/support of them) are
-  counted exactly with a broadcast semi join;
+* heavy-hitter messages: a frequent-items sketch (``approx_top_k``) with a
+  bounded number of counters, in the same pass as the message count;
 * length quantiles per level: Greenwald-Khanna summaries (``percentile_approx``);
 * a seeded per-row sample that does not depend on partitioning.
 """
@@ -17,6 +16,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summaries: 1 / 10,000 of the count.
 QUANTILE_ACCURACY = 10_000
+# Messages a frequent-items sketch keeps counters for, per task.
+TOP_ITEMS_TRACKED = 10_000
 
 
 def approx_distinct_messages_by_level(logs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -25,21 +26,26 @@ def approx_distinct_messages_by_level(logs: DataFrame, rsd: float = DISTINCT_RSD
         F.approx_count_distinct("message", rsd).alias("approx_distinct"))
 
 
-def approx_top_messages(logs: DataFrame, share: float = 0.01) -> DataFrame:
-    """Messages making up at least ``share`` of non-NULL messages, with their counts.
+def approx_top_messages(logs: DataFrame, share: float = 0.01,
+                        tracked: int = TOP_ITEMS_TRACKED) -> DataFrame:
+    """Messages making up at least ``share`` of non-NULL messages, with estimated counts.
 
-    ``freqItems`` (a one-pass frequent-items sketch) keeps a bounded number of
-    counters per partition and returns every message above half the share,
-    possibly with false positives.  Those candidates are then counted exactly
-    and filtered at the full share, so no message below it is reported.
+    One aggregate pass computes the number of messages and a frequent-items
+    sketch (``approx_top_k``) that tracks at most ``tracked`` messages per
+    task, so memory stays bounded however many distinct messages exist.  The
+    sketch's count error is at most 3.5 / ``tracked`` of all messages
+    (0.035% at the default), so keeping estimates at or above 90% of the
+    share returns every message at or above the share and none below half of
+    it.
     """
-    messages = logs.where(F.col("message").isNotNull()).select("message")
-    total = messages.select(F.count(F.lit(1))).scalar()
-    candidates = (messages.stat.freqItems(["message"], support=share / 2)
-                  .select(F.explode("message_freqItems").alias("message")))
-    counted = (messages.join(F.broadcast(candidates), "message", "left_semi")
-               .groupBy("message").agg(F.count(F.lit(1)).alias("approx_count")))
-    return counted.where(F.col("approx_count") >= F.lit(share) * total)
+    k = int(1 / (0.9 * share)) + 1
+    sketch = (logs.where(F.col("message").isNotNull())
+              .agg(F.count(F.lit(1)).alias("total"),
+                   F.expr(f"approx_top_k(message, {k}, {tracked})").alias("top")))
+    items = sketch.select("total", F.explode("top").alias("t"))
+    return (items.where(F.col("t.count") >= F.lit(0.9 * share) * F.col("total"))
+            .select(F.col("t.item").alias("message"),
+                    F.col("t.count").cast("long").alias("approx_count")))
 
 
 def approx_message_length_quantiles(logs: DataFrame,
