@@ -61,10 +61,16 @@ def predict_levels(model: PipelineModel, messages: DataFrame) -> DataFrame:
 
 
 def level_classifier(logs: DataFrame) -> DataFrame:
-    """Predict a level for every distinct non-NULL message, learning from the labelled rows."""
-    model = fit_level_classifier(logs)
+    """Predict a level for every distinct non-NULL message, learning from the labelled rows.
+
+    Without any labelled row there is nothing to learn from, and every
+    message gets the first standard level.
+    """
     messages = logs.where(F.col("message").isNotNull()).select("message").distinct()
-    return predict_levels(model, messages)
+    labelled = logs.where(F.col("message").isNotNull() & F.col("level").isin(*LEVEL_LABELS))
+    if labelled.limit(1).count() == 0:
+        return messages.withColumn("predicted_level", F.lit(LEVEL_LABELS[0]))
+    return predict_levels(fit_level_classifier(logs), messages)
 
 
 def volume_forecast(logs: DataFrame, horizon_days: int = 28, history_weeks: int = 8,
@@ -158,7 +164,12 @@ def tracked_hours_model(time_entries: DataFrame, allocations: DataFrame,
         LinearRegression(featuresCol="features", labelCol="tracked_hours", regParam=0.1,
                          elasticNetParam=0.0),
     ]
-    model = Pipeline(stages=stages).fit(frame.where(F.col("split") == "train"))
+    columns = ["client", "project", "role", "name", "task", "estimated_hours",
+               "planned_days", "tracked_hours"]
+    training = frame.where(F.col("split") == "train")
+    if training.limit(1).count() == 0:
+        return frame.select(*columns, F.lit(None).cast("double").alias("predicted_hours"), "split")
+    model = Pipeline(stages=stages).fit(training)
     scored = model.transform(frame)
     return scored.select("client", "project", "role", "name", "task", "estimated_hours",
                          "planned_days", "tracked_hours",

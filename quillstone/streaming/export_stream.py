@@ -55,6 +55,14 @@ def read_drop_folder_stream(spark: SparkSession, folder: str,
 def ingest_time_entry_stream(files: DataFrame, table: str, ledger: str,
                              checkpoint: str) -> StreamingQuery:
     """Parse each newly arrived routed time-entry export once into ``table``."""
+    spark = files.sparkSession
+    empty_files = spark.createDataFrame([], EXPORT_FILE_SCHEMA)
+    tag = F.lit(0).cast("long").alias("batch_id")
+    for target, rows in ((table, ingest_time_entry_exports(empty_files)),
+                         (ledger, empty_files.select("file_name", "modified_at"))):
+        if not spark.catalog.tableExists(target):
+            replace_partitions(rows.select("*", tag), target, ["batch_id"])
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         routed = batch.where(route_of(F.col("file_name")) == "time_entries")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quillstone.operators.logs import ERROR_LEVEL
 from quillstone.plans.storage import replace_partitions, replace_table
@@ -56,8 +57,21 @@ def error_windows(stream: DataFrame, level: str = ERROR_LEVEL, length: str = WIN
                     "error_count"))
 
 
+def _ensure_table(spark: SparkSession, schema: StructType, table: str,
+                  partition_by: list[str] | None = None) -> None:
+    """Create ``table`` empty with ``schema`` if it is missing, so it exists before any batch."""
+    if not spark.catalog.tableExists(table):
+        empty = spark.createDataFrame([], schema)
+        if partition_by:
+            replace_partitions(empty, table, partition_by)
+        else:
+            replace_table(empty, table)
+
+
 def publish_complete(aggregate: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Run ``aggregate`` over all available input, replacing ``table`` after each batch."""
+    _ensure_table(aggregate.sparkSession, aggregate.schema, table)
+
     def write(batch: DataFrame, _batch_id: int) -> None:
         replace_table(batch, table)
 
@@ -72,6 +86,9 @@ def publish_final_windows(aggregate: DataFrame, table: str, checkpoint: str) ->
     its own partition, so a batch replayed after a failure replaces its rows
     instead of adding them again.
     """
+    schema = StructType(aggregate.schema.fields + [StructField("batch_id", LongType())])
+    _ensure_table(aggregate.sparkSession, schema, table, ["batch_id"])
+
     def write(batch: DataFrame, batch_id: int) -> None:
         replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
                            table, ["batch_id"])
