@@ -22,6 +22,17 @@ def _run_id() -> str:
     return uuid.uuid4().hex[:10]
 
 
+def _finish(spark: SparkSession, query, table: str) -> DataFrame:
+    """Wait for the stream to process all available input, then read its table afresh.
+
+    The micro-batches write the table from the stream's own session, so this
+    session's cached file listing of the table is refreshed first.
+    """
+    query.awaitTermination()
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def _log_stream(spark: SparkSession, root: str) -> DataFrame:
     return log_streams.read_log_stream(pin_utc(spark), root, "app_logs.parquet",
                                        files_per_batch=1)
@@ -32,8 +43,7 @@ def stream_log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     table = f"stream.log_level_counts_{_run_id()}"
     query = log_streams.publish_complete(log_streams.level_counts(_log_stream(spark, root)),
                                          table, fresh_dir(spark, "level-counts"))
-    query.awaitTermination()
-    return spark.table(table)
+    return _finish(spark, query, table)
 
 
 def stream_error_counts_by_window(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +51,7 @@ def stream_error_counts_by_window(spark: SparkSession, root: str) -> DataFrame:
     table = f"stream.error_windows_{_run_id()}"
     query = log_streams.publish_complete(log_streams.error_windows(_log_stream(spark, root)),
                                          table, fresh_dir(spark, "error-windows"))
-    query.awaitTermination()
-    return spark.table(table)
+    return _finish(spark, query, table)
 
 
 def stream_errors_with_watermark(spark: SparkSession, root: str) -> DataFrame:
@@ -50,8 +59,7 @@ def stream_errors_with_watermark(spark: SparkSession, root: str) -> DataFrame:
     table = f"stream.final_error_windows_{_run_id()}"
     stream = log_streams.error_windows(_log_stream(spark, root), lateness="1 hour")
     query = log_streams.publish_final_windows(stream, table, fresh_dir(spark, "final-windows"))
-    query.awaitTermination()
-    return spark.table(table).drop("batch_id")
+    return _finish(spark, query, table).drop("batch_id")
 
 
 def stream_export_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +70,7 @@ def stream_export_ingest(spark: SparkSession, root: str) -> DataFrame:
                                                      files_per_batch=1)
     query = export_stream.ingest_time_entry_stream(files, table, ledger,
                                                    fresh_dir(spark, "export-ingest"))
-    query.awaitTermination()
-    return spark.table(table).drop("batch_id")
+    return _finish(spark, query, table).drop("batch_id")
 
 
 def upsert_daily_log_counts(spark: SparkSession, root: str) -> DataFrame:

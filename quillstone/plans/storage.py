@@ -71,6 +71,16 @@ def month_partitioned_table(df: DataFrame, table: str, month_col: str = "month")
     return spark.table(table)
 
 
+def create_empty_table(spark: SparkSession, schema, table: str,
+                       partition_by: list[str] | None = None) -> None:
+    """Create an empty Parquet table with ``schema`` (and partition columns)."""
+    _ensure_namespace(spark, table)
+    writer = spark.createDataFrame([], schema).write.format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(table)
+
+
 def replace_partitions(df: DataFrame, table: str, partition_by: list[str]) -> DataFrame:
     """Overwrite only the partitions of ``table`` that ``df`` has rows for.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quillstone.plans.storage import replace_partitions
+from quillstone.plans.storage import create_empty_table, replace_partitions
 from quillstone.session import checkpointed
 from quillstone.sources.exports import ingest_time_entry_exports, route_of, source_file_name
 from quillstone.sources.tables import EXPORT_FILE_SCHEMA
@@ -61,7 +61,7 @@ def ingest_time_entry_stream(files: DataFrame, table: str, ledger: str,
     for target, rows in ((table, ingest_time_entry_exports(empty_files)),
                          (ledger, empty_files.select("file_name", "modified_at"))):
         if not spark.catalog.tableExists(target):
-            replace_partitions(rows.select("*", tag), target, ["batch_id"])
+            create_empty_table(spark, rows.select("*", tag).schema, target, ["batch_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quillstone.operators.logs import ERROR_LEVEL
-from quillstone.plans.storage import replace_partitions, replace_table
+from quillstone.plans.storage import create_empty_table, replace_partitions, replace_table
 from quillstone.sources.tables import LOG_SCHEMA
 
 WINDOW = "10 minutes"
@@ -61,15 +61,15 @@ def _ensure_table(spark: SparkSession, schema: StructType, table: str,
                   partition_by: list[str] | None = None) -> None:
     """Create ``table`` empty with ``schema`` if it is missing, so it exists before any batch."""
     if not spark.catalog.tableExists(table):
-        empty = spark.createDataFrame([], schema)
-        if partition_by:
-            replace_partitions(empty, table, partition_by)
-        else:
-            replace_table(empty, table)
+        create_empty_table(spark, schema, table, partition_by)
 
 
 def publish_complete(aggregate: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Run ``aggregate`` over all available input, replacing ``table`` after each batch."""
+    """Run ``aggregate`` over all available input, replacing ``table`` after each batch.
+
+    Batches write from the stream's own session; a reader in another session
+    refreshes the table (``spark.catalog.refreshTable``) before reading it.
+    """
     _ensure_table(aggregate.sparkSession, aggregate.schema, table)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
