@@ -171,6 +171,10 @@ def test_loaded_tables_refuse_over_long_text(spark):
         _file("ClickUp_v_2024-01-01.csv", header_t + "\nC1,P1,m1,Build,2024-01-03,2,x,Yes\n"),
         _file("Float_v_2024-01-01.csv", header_a + "\nC1,P1,Dev,m1,Build,2024-01-01,,8\n"),
     ], EXPORT_FILE_SCHEMA)
+    # Other tests in this session may have stored the fact with plain text columns;
+    # start from missing tables so the refresh creates them with its declared limits.
+    for table in refresh.WAREHOUSE_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     refresh.refresh_warehouse(files)
     fact = spark.table("fact.fct_tasks")
     row = fact.first().asDict()
