@@ -91,7 +91,8 @@ def replace_partitions(df: DataFrame, table: str, partition_by: list[str]) -> Da
     spark = df.sparkSession
     _ensure_namespace(spark, table)
     if not spark.catalog.tableExists(table):
-        df.limit(0).write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
+        df.write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
+        return spark.table(table)
     columns = spark.table(table).columns
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
