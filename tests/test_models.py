@@ -174,3 +174,30 @@ def test_classifier_held_out_accuracy(spark):
     accuracy = scored.where(F.col("level") == F.col("predicted_level")).count() / test.count()
     majority = (test.groupBy("level").count().orderBy(F.desc("count")).first()[1]) / test.count()
     assert accuracy >= majority, (accuracy, majority)
+
+
+def test_approx_top_messages_near_the_threshold(spark):
+    # Made-up message mix: heavy messages between 0.3% and 2% of rows, and a long
+    # tail of unique messages, spread over many partitions.
+    shares = [0.003, 0.004, 0.0049, 0.006, 0.009, 0.0099, 0.01, 0.0101, 0.012, 0.02] * 4
+    n = 200_000
+    heavy = sum(int(s * n) for s in shares)
+    ids = spark.range(n, numPartitions=16)
+    bounds, start = [], 0
+    for i, s in enumerate(shares):
+        bounds.append((start, start + int(s * n), f"heavy {i}"))
+        start += int(s * n)
+    message = F.concat(F.lit("unique "), F.col("id").cast("string"))
+    for lo, hi, text in bounds:
+        message = F.when((F.col("id") >= lo) & (F.col("id") < hi), F.lit(text)).otherwise(message)
+    logs = ids.select(F.lit(None).cast("timestamp").alias("timestamp"),
+                      F.lit("INFO").alias("level"), message.alias("message"))
+    got = {r.message: r.approx_count for r in sketches.approx_top_messages(logs).collect()}
+    truth = {text: hi - lo for lo, hi, text in bounds}
+    assert heavy < n
+    for text, count in truth.items():
+        if count >= 0.01 * n:
+            assert text in got, text
+    for text, approx in got.items():
+        assert truth.get(text, 1) >= 0.005 * n, text
+        assert abs(approx - truth[text]) <= 0.001 * n
