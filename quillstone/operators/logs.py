@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quillstone.functions.columns import day_of, hour_of, level_key, month_of, strip_ws
 
 # The cutoffs of the log report: counts since 1 September, breakdowns since 1 July,
-# and the local script's variant that counts errors after midnight of 31 August.
+# and a variant that counts errors strictly after midnight starting 31 August.
 SEPTEMBER_CUTOFF = "2024-09-01 00:00:00"
 JULY_CUTOFF = "2024-07-01 00:00:00"
 AUGUST_31_CUTOFF = "2024-08-31 00:00:00"
