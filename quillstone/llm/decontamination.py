@@ -9,7 +9,7 @@ weighted similarity of the shingles themselves: the sum of the smaller counts
 over the sum of the larger ones.
 
 Windows that share no shingle with any item have similarity 0 and aren't
-fingerprinted.  Null and empty texts match nothing; items of fewer words than a
+fingerprinted.  Upper and lower case count as equal.  Null and empty texts match nothing; items of fewer words than a
 shingle are one shingle; repeated items and documents are each reported.
 """
 
@@ -20,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +44,8 @@ def bit_votes(shingles: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(votes: np.ndarray) -> np.ndarray:
-    """The fingerprint of each row of summed votes."""
-    return ((votes > 0).astype(np.uint64) << BITS).sum(1, dtype=np.uint64)
+    """The fingerprint of each row of summed votes, as the values of its blocks."""
+    return np.packbits(votes > 0, 1, "little")
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -62,60 +63,61 @@ class ItemIndex:
         self.size, self.item_ids = size, item_ids
         self.shingles = [shingle_hashes(w, size) for w in words]
         self.lengths = np.array([len(w) for w in words])
-        known = np.unique(np.concatenate(self.shingles))
-        self.known = known
+        self.known = np.unique(np.concatenate(self.shingles))
         self.filter = np.zeros(1 << 22, bool)
-        self.filter[known & np.uint64(len(self.filter) - 1)] = True
+        self.filter[self.known & np.uint64(len(self.filter) - 1)] = True
         self.prints = np.concatenate([fingerprints(bit_votes(s).sum(0)[None]) for s in self.shingles])
-        values = np.arange(256, dtype=np.uint8)
-        parts = self.prints.view(np.uint8).reshape(-1, BLOCKS)
-        near = np.bitwise_count(values[:, None, None] ^ parts[None]) <= RADIUS // BLOCKS
-        self.near = near.transpose(2, 0, 1)
-        self.by_length = {int(n): np.flatnonzero(self.lengths == n) for n in np.unique(self.lengths)}
+        #: For each length: its items, and for each value of each block which of them are near.
+        self.by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        values = np.arange(256, dtype=np.uint8)[:, None]
+        for length in np.unique(self.lengths).tolist():
+            items = np.flatnonzero(self.lengths == length)
+            near = [np.bitwise_count(values ^ self.prints[items, b]) <= RADIUS // BLOCKS for b in range(BLOCKS)]
+            self.by_length[length] = items, np.stack(near)
 
     def known_places(self, shingles: np.ndarray) -> np.ndarray:
         """Where shingles stand that some item has too."""
         places = np.flatnonzero(self.filter[shingles & np.uint64(len(self.filter) - 1)])
-        return places[np.isin(shingles[places], self.known)]
+        nearest = np.minimum(np.searchsorted(self.known, shingles[places]), len(self.known) - 1)
+        return places[self.known[nearest] == shingles[places]]
 
     def search(self, words: np.ndarray, threshold: float) -> dict[int, tuple[float, int]]:
         """The best similarity and its place for each item found in a text."""
         found: dict[int, tuple[float, int]] = {}
-        for length, items in self.by_length.items():
-            if length > len(words) or length == 0:
-                continue
-            size = min(self.size, length)
+        for size in sorted({min(self.size, length) for length in self.by_length}):
+            counts = [n - size + 1 for n in self.by_length if min(self.size, n) == size <= n <= len(words)]
             shingles = shingle_hashes(words, size)
             places = self.known_places(shingles)
-            if len(places) == 0:
+            if not counts or len(places) == 0:
                 continue
-            count = length - size + 1
-            covered = np.zeros(len(shingles) + 1, np.int64)
-            np.add.at(covered, np.maximum(places - count + 1, 0), 1)
-            np.add.at(covered, places + 1, -1)
-            starts = np.flatnonzero(np.cumsum(covered[:-1]) > 0)
-            starts = starts[starts <= len(shingles) - count]
-            for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
-                for low in range(0, len(run), 20_000):
-                    part = run[low:low + 20_000]
-                    if len(part):
-                        self.compare(shingles, part, count, items, threshold, found)
+            # Stretches of text that windows with a known shingle can reach.
+            reach = max(counts)
+            for run in np.split(places, np.flatnonzero(np.diff(places) > reach) + 1):
+                first = max(0, int(run[0]) - reach + 1)
+                last = min(len(shingles), int(run[-1]) + reach)
+                for low in range(first, last, 20_000):
+                    part = shingles[low:min(last, low + 20_000 + reach)]
+                    votes = np.concatenate([np.zeros((1, 64), np.int32), bit_votes(part).cumsum(0, np.int32)])
+                    for count in counts:
+                        if count <= len(part):
+                            self.compare(part, low, votes, count, count + size - 1, threshold, found)
         return found
 
-    def compare(self, shingles: np.ndarray, starts: np.ndarray, count: int, items: np.ndarray,
+    def compare(self, shingles: np.ndarray, low: int, votes: np.ndarray, count: int, length: int,
                 threshold: float, found: dict[int, tuple[float, int]]) -> None:
-        """Compare neighbouring windows of ``count`` shingles with items of their length."""
-        votes = np.zeros((len(starts) + count, 64), np.int32)
-        np.cumsum(bit_votes(shingles[starts[0]:starts[-1] + count]), 0, out=votes[1:])
+        """Compare all windows of ``count`` shingles with the items of their length."""
         prints = fingerprints(votes[count:] - votes[:-count])
-        parts = prints.view(np.uint8).reshape(-1, BLOCKS)
-        near = reduce(np.logical_or, (self.near[b][parts[:, b]][:, items] for b in range(BLOCKS)))
-        for window, item in zip(*np.nonzero(near)):
-            k, start = int(items[item]), int(starts[window])
-            if np.bitwise_count(prints[window] ^ self.prints[k]) <= RADIUS and found.get(k, (0,))[0] < 1:
-                match = similarity(shingles[start:start + count], self.shingles[k])
-                if match >= threshold and match > found.get(k, (0,))[0]:
-                    found[k] = (match, start)
+        items, near = self.by_length[length]
+        close = reduce(np.logical_or, (near[b][prints[:, b]] for b in range(BLOCKS)))
+        windows, which = np.nonzero(close)
+        apart = np.bitwise_count(prints[windows] ^ self.prints[items[which]]).sum(1)
+        for k in np.flatnonzero(apart <= RADIUS):
+            item, start = int(items[which[k]]), int(windows[k])
+            best = found.get(item, (0.0, 0))[0]
+            if best < 1:
+                match = similarity(shingles[start:start + count], self.shingles[item])
+                if match >= threshold and match > best:
+                    found[item] = match, low + start
 
 
 def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
@@ -131,7 +133,7 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, size:
     results = [docs.sparkSession.createDataFrame([], schema)]
     for number in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        words = split_words(pa.array([row.text for row in rows], pa.string()))
+        words = split_words(pc.utf8_lower(pa.array([row.text for row in rows], pa.string())))
         hashes = words.hashes()
         texts = [hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
         kept = [k for k, text in enumerate(texts) if len(text)]
@@ -149,7 +151,7 @@ def search_pass(docs: DataFrame, item_ids: list[int | None], texts: list[np.ndar
         index = ItemIndex(item_ids, texts, size)
         sizes = {min(size, n) for n in index.by_length}
         for batch in text_slices(batches):
-            words = split_words(batch.column("text"))
+            words = split_words(pc.utf8_lower(batch.column("text")))
             hashes, rows = words.hashes(), []
             hits = np.zeros(len(hashes) + 1, np.int64)
             for n in sizes if len(hashes) else ():

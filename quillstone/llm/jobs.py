@@ -12,6 +12,7 @@ from quillstone.llm import (
     decontamination,
     exact_duplicates,
     language_id,
+    near_duplicates,
     packing,
     token_files,
     toxicity,
@@ -82,3 +83,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         "toxic_for_language")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share four fifths of their pairs of neighbouring words."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), size=2, percent=80)
