@@ -17,7 +17,7 @@ LEAST_LANGUAGE_SCORE = 0.1
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id isn't among ``dropped``; rows without an id stay."""
-    return docs.select(*COLUMNS).join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    return docs.select(*COLUMNS).join(dropped.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -53,7 +53,7 @@ def name_documents(docs: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(size / BLOCK).cast("int") - 1))
     blocks = (docs.select("row", "bytes", F.explode(starts).alias("place"))
               .select("row", "place", F.substring("bytes", F.col("place") * BLOCK + 1, F.lit(BLOCK)).alias("block")))
-    names = stored(with_names(blocks, ["block"], "name"), "named-blocks")
+    names = stored(with_names(stored(blocks, "text-blocks"), ["block"], "name"), "named-blocks")
     longest = names.agg(F.max("place")).first()[0] or 0
     for _ in range(math.ceil(math.log2(longest + 1))):
         odd = F.col("place") % 2 == 1
@@ -82,7 +82,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     heads = stored(heads.select("size", "head"), "repeated-heads")
     open_rows = stored(rows.join(heads, ["size", "head"], "left_semi")
                        .select("row", "doc_id", "chars"), "open-documents")
-    texts = (source.join(open_rows.select("row").distinct(), "row", "left_semi")
+    texts = (source.join(open_rows.select("row").distinct().hint("merge"), "row", "left_semi")
              .dropDuplicates(["row"]).select("row", without_spaces("text").alias("bytes")))
     named = open_rows.join(name_documents(texts), "row")
     named = stored(named, "document-names")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstone.llm import (
+    backoff_model,
     chat_format,
     decontamination,
     exact_duplicates,
@@ -88,3 +89,13 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share four fifths of their pairs of neighbouring words."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), size=2, percent=80)
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document under a model of nine tenths of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = id_remainder("doc_id", 10) == 0
+    model = backoff_model.fit(docs.where(~held_out))
+    return backoff_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

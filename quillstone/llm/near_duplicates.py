@@ -121,7 +121,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 pa.array([shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
                 ["doc_id", "shingles"])
 
-    full = stored(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
+    full = stored(docs.join(wanted.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
                   .mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -111,7 +111,7 @@ def write_archive(pages: DataFrame, folder: str | None = None,
     the table ``index`` name belong to the archive.
     """
     folder = folder or fresh_dir(pages.sparkSession, "web-archive")
-    rows = pages.select("page_id", "url", "html").join(revisits(pages), "page_id", "left")
+    rows = pages.select("page_id", "url", "html").join(revisits(pages).hint("merge"), "page_id", "left")
 
     def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(folder)
