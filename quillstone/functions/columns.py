@@ -39,7 +39,7 @@ def trimmed_length(c: str | Column) -> Column:
 
     Warehouse text limits ignore trailing padding but count leading spaces.
     """
-    return F.length(F.regexp_replace(_col(c), " +$", ""))
+    return F.length(F.rtrim(_col(c)))
 
 
 def day_of(c: str | Column) -> Column:

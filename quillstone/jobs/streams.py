@@ -1,25 +1,32 @@
 """Runnable streaming and merge jobs.
 
-Each run gets its own checkpoint location and output table below the shared
-folder, so a run starts from an empty state; rerunning with the same
-checkpoint location resumes instead.
+Each job has one table for a data root, and keeps its progress beside it.  A
+second run reads only what is new, and merges into what is stored.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quillstone.plans import merges
-from quillstone.session import fresh_dir, pin_utc
+from quillstone.session import ensure_database, pin_utc
 from quillstone.sources.exports import parse_route
-from quillstone.sources.tables import read_export_files, read_logs
+from quillstone.sources.tables import read_export_files, read_logs, stream_path
 from quillstone.streaming import export_stream, log_streams
 
 
-def _run_id() -> str:
-    return uuid.uuid4().hex[:10]
+def _state(spark: SparkSession, table: str, root: str) -> tuple[str, str]:
+    """The job's table for a data root, and the folder that keeps its progress.
+
+    Both live in the folder of the table's database, so that progress can't
+    outlive the catalog that knows the table.
+    """
+    database = table.split(".")[0]
+    ensure_database(spark, database)
+    name = f"{table}_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:10]}"
+    return name, f"{spark.catalog.getDatabase(database).locationUri}/_progress/{name}"
 
 
 def _finish(spark: SparkSession, query, table: str) -> DataFrame:
@@ -34,55 +41,52 @@ def _finish(spark: SparkSession, query, table: str) -> DataFrame:
 
 
 def _log_stream(spark: SparkSession, root: str) -> DataFrame:
-    return log_streams.read_log_stream(pin_utc(spark), root, "app_logs.parquet",
-                                       files_per_batch=1)
+    return log_streams.read_log_stream(pin_utc(spark), stream_path(root, "app_logs"))
 
 
 def stream_log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running rows and messages per level, published after every micro-batch."""
-    table = f"stream.log_level_counts_{_run_id()}"
+    table, progress = _state(spark, "stream.log_level_counts", root)
     query = log_streams.publish_complete(log_streams.level_counts(_log_stream(spark, root)),
-                                         table, fresh_dir(spark, "level-counts"))
+                                         table, progress)
     return _finish(spark, query, table)
 
 
 def stream_error_counts_by_window(spark: SparkSession, root: str) -> DataFrame:
     """ERROR rows per ten-minute window, late rows included."""
-    table = f"stream.error_windows_{_run_id()}"
+    table, progress = _state(spark, "stream.error_windows", root)
     query = log_streams.publish_complete(log_streams.error_windows(_log_stream(spark, root)),
-                                         table, fresh_dir(spark, "error-windows"))
+                                         table, progress)
     return _finish(spark, query, table)
 
 
 def stream_errors_with_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Final ERROR counts per ten-minute window once an hour of lateness has passed."""
-    table = f"stream.final_error_windows_{_run_id()}"
+    table, progress = _state(spark, "stream.final_error_windows", root)
     stream = log_streams.error_windows(_log_stream(spark, root), lateness="1 hour")
-    query = log_streams.publish_final_windows(stream, table, fresh_dir(spark, "final-windows"))
+    query = log_streams.publish_final_windows(stream, table, progress)
     return _finish(spark, query, table).drop("batch_id")
 
 
 def stream_export_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Time-entry exports ingested file by file, each routed file exactly once."""
-    run = _run_id()
-    table, ledger = f"raw.time_entries_stream_{run}", f"raw.ingested_files_{run}"
-    files = export_stream.read_export_listing_stream(pin_utc(spark), root, "export_files.parquet",
-                                                     files_per_batch=1)
-    query = export_stream.ingest_time_entry_stream(files, table, ledger,
-                                                   fresh_dir(spark, "export-ingest"))
+    table, progress = _state(spark, "raw.time_entries_stream", root)
+    ledger, _ = _state(spark, "raw.ingested_files", root)
+    files = export_stream.read_export_listing_stream(pin_utc(spark), stream_path(root, "export_files"))
+    query = export_stream.ingest_time_entry_stream(files, table, ledger, progress)
     return _finish(spark, query, table).drop("batch_id")
 
 
 def upsert_daily_log_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per-day, per-level row counts merged into a date-partitioned table."""
-    table = f"stream.daily_log_counts_{_run_id()}"
+    """Per-day, per-level row counts merged into a month-partitioned table."""
+    table, _ = _state(spark, "stream.daily_log_counts", root)
     merged = merges.merge_daily_counts(read_logs(pin_utc(spark), root), table)
     return merged.select("date", "level", "row_count")
 
 
 def upsert_allocations_latest(spark: SparkSession, root: str) -> DataFrame:
     """The latest planned allocation per key after merging every allocation export."""
-    table = f"raw.allocations_latest_{_run_id()}"
+    table, _ = _state(spark, "raw.allocations_latest", root)
     parsed = parse_route(read_export_files(pin_utc(spark), root), "allocations")
     merged = merges.merge_latest_allocations(merges.allocation_records(parsed), table)
     return merged.select(*merges.LATEST_COLUMNS)

@@ -118,8 +118,8 @@ def hours_report_keyed(spark: SparkSession, root: str) -> DataFrame:
     read co-located buckets and plan no shuffle.
     """
     entries, plans = _inputs(spark, root)
-    keyed_entries = keyed_table(entries, "raw.time_entries_opt", "name")
-    keyed_plans = keyed_table(plans, "raw.allocations_opt", "name", sort_by=["name", "role"])
+    keyed_entries = keyed_table(entries, "report.time_entries_by_name", "name")
+    keyed_plans = keyed_table(plans, "report.allocations_by_name", "name", sort_by=["name", "role"])
     return reports.hours_report(keyed_entries, keyed_plans)
 
 

@@ -25,7 +25,7 @@ from quillstone.session import checkpointed
 WILDCARD = "<*>"
 
 
-def message_families(logs: DataFrame, min_words: int = 3) -> DataFrame:
+def message_families(logs: DataFrame, min_words: int = 2) -> DataFrame:
     """One row per template: its family, the family's pattern and row counts.
 
     Columns: template, words, row_count, family (smallest template of the

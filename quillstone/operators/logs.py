@@ -349,7 +349,7 @@ def distinct_messages_by_level(logs: DataFrame) -> DataFrame:
 
 
 def late_arrivals(logs: DataFrame, block_rows: int = 1 << 20,
-                  span: tuple[str, str] | None = (SPAN_START, SPAN_END)) -> DataFrame:
+                  span: tuple[str, str] | None = None) -> DataFrame:
     """Rows written after a row with a later timestamp, with how late they are.
 
     Write order is the storage order: file path, then row index inside the
@@ -359,14 +359,15 @@ def late_arrivals(logs: DataFrame, block_rows: int = 1 << 20,
     sees more than ``block_rows`` raw rows: a prefix maximum over per-block
     maxima, then a running maximum inside each block.
 
-    Every row with a timestamp is judged, but only stamps inside ``span``
-    count as the newest row: a clock fault that jumps into the future would
-    otherwise make every later row look late.  A row stamped before the span
-    (a clock reset) is judged like any other.  ``span=None`` lets every stamp
-    count.
+    Every row with a timestamp is judged.  With ``span``, only stamps inside it
+    count as the newest row, so that a clock fault that jumps into the future
+    doesn't make every later row look late.
+
+    Only positions and stamps are shuffled; levels and messages are joined to
+    the late rows at the end.
     """
     rows = logs.select(
-        "timestamp", "level", "message",
+        "timestamp",
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.row_index").alias("row_index"),
@@ -388,10 +389,14 @@ def late_arrivals(logs: DataFrame, block_rows: int = 1 << 20,
               .join(prefix, ["file_path", "block"], "left"))
     newest = F.greatest("before_row", "before_block")
     late_seconds = (F.unix_micros(newest) - F.unix_micros("timestamp")) / F.lit(1e6)
-    return (ranked.withColumn("newest_before", newest)
+    late = (ranked.withColumn("newest_before", newest)
             .where(F.col("newest_before") > F.col("timestamp"))
-            .select("timestamp", "level", "message", "file_name", "row_index",
+            .select("timestamp", "file_path", "file_name", "row_index",
                     "newest_before", late_seconds.alias("late_seconds")))
+    texts = logs.select("level", "message", F.col("_metadata.file_path").alias("file_path"),
+                        F.col("_metadata.row_index").alias("row_index"))
+    return late.join(texts, ["file_path", "row_index"]).select(
+        "timestamp", "level", "message", "file_name", "row_index", "newest_before", "late_seconds")
 
 
 # ------------------------------------------------------ DuckDB references ----

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillstone.functions.columns import month_of, nan_to_null, strip_ws, week_start
-from quillstone.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 MATCH_KEYS = ["client", "project", "name", "task"]
 
@@ -21,20 +20,16 @@ def _hours() -> F.Column:
     return nan_to_null("hours")
 
 
-def entries_without_allocation(time_entries: DataFrame, allocations: DataFrame,
-                               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def entries_without_allocation(time_entries: DataFrame, allocations: DataFrame) -> DataFrame:
     """Entries with no allocation equal on client, project, name and task (exact text)."""
-    planned = bounded_broadcast(allocations.select(*MATCH_KEYS).distinct(), broadcast_rows)
+    planned = allocations.select(*MATCH_KEYS).distinct()
     return time_entries.join(planned, MATCH_KEYS, "left_anti")
 
 
-def entries_outside_allocation_window(time_entries: DataFrame, allocations: DataFrame,
-                                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def entries_outside_allocation_window(time_entries: DataFrame, allocations: DataFrame) -> DataFrame:
     """(entry, matching allocation) pairs where the entry's date falls outside the plan."""
-    plans = bounded_broadcast(
-        allocations.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
-        .select(*MATCH_KEYS, "start_date", "end_date"),
-        broadcast_rows)
+    plans = (allocations.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+             .select(*MATCH_KEYS, "start_date", "end_date"))
     entries = time_entries.where(F.col("date").isNotNull())
     return (entries.join(plans, MATCH_KEYS, "inner")
             .where((F.col("date") < F.col("start_date")) | (F.col("date") > F.col("end_date")))

@@ -3,9 +3,9 @@
 Parquet tables have no MERGE statement, so each merge is written as Spark
 operations whose rerun is harmless:
 
-* daily log counts live in a table partitioned by date; a batch of whole days
-  overwrites exactly its days' partitions (dynamic partition overwrite), so
-  reprocessing a day replaces its counts and leaves other days untouched;
+* daily log counts live in a table partitioned by month; a batch of whole days
+  overwrites its months' partitions (dynamic partition overwrite), so
+  reprocessing a day replaces its counts and leaves other days as they were;
 * the latest allocation per (client, project, name, task) is the record with
   the greatest arrival order (file modification time, file name, line), chosen
   with ``max_by`` over the stored rows plus the new records.  ``max_by`` is a
@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstone.functions.columns import day_of
+from quillstone.functions.columns import day_of, month_of
 from quillstone.plans.storage import publish_version, replace_partitions
+from quillstone.session import checkpointed
 
 ALLOCATION_KEY = ["client", "project", "name", "task"]
 ALLOCATION_VALUES = ["role", "start_date", "end_date", "estimated_hours"]
@@ -39,10 +40,17 @@ def daily_level_counts(logs: DataFrame) -> DataFrame:
 def merge_daily_counts(day_batch: DataFrame, table: str) -> DataFrame:
     """Merge a batch of whole days of log rows into the per-day, per-level count table.
 
-    The small per-day aggregate is gathered by date before writing, so each day's
-    partition is written as one file.
+    The table is partitioned by month.  The batch's days replace those of its
+    months, whose other days are written again beside them.
     """
-    return replace_partitions(daily_level_counts(day_batch).repartition("date"), table, ["date"])
+    spark = day_batch.sparkSession
+    counts = checkpointed(daily_level_counts(day_batch).withColumn("month", month_of("date")))
+    if spark.catalog.tableExists(table):
+        stored = spark.table(table).select(*counts.columns)
+        counts = checkpointed(counts.unionByName(
+            stored.join(counts.select("month").distinct(), "month", "left_semi")
+            .join(counts.select("date").distinct(), "date", "left_anti").select(*counts.columns)))
+    return replace_partitions(counts.repartition("month"), table, ["month"])
 
 
 def allocation_records(parsed: DataFrame) -> DataFrame:

@@ -62,6 +62,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A pattern for one table's path that a file stream accepts for a file and for a folder."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Lazily read one Parquet table from a data root."""
     return spark.read.parquet(table_path(root, name))

@@ -30,10 +30,10 @@ from quillstone.sources.tables import EXPORT_FILE_SCHEMA
 BINARY_FILE_SCHEMA = ("path string, modificationTime timestamp, length long, content binary")
 
 
-def read_export_listing_stream(spark: SparkSession, folder: str, file_glob: str,
+def read_export_listing_stream(spark: SparkSession, folder: str,
                                files_per_batch: int | None = None) -> DataFrame:
     """A stream of drop-folder rows stored as Parquet listings (file_name, modified_at, body)."""
-    reader = spark.readStream.schema(EXPORT_FILE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(EXPORT_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -18,16 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quillstone.operators.logs import ERROR_LEVEL
-from quillstone.plans.storage import create_empty_table, replace_partitions, replace_table
+from quillstone.plans.storage import create_empty_table, publish_version, replace_partitions
 from quillstone.sources.tables import LOG_SCHEMA
 
 WINDOW = "10 minutes"
 
 
-def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+def read_log_stream(spark: SparkSession, folder: str,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Log rows of the Parquet files in ``folder`` (matching ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", file_glob)
+    """Log rows of the Parquet files in ``folder`` as a stream."""
+    reader = spark.readStream.schema(LOG_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -73,7 +73,7 @@ def publish_complete(aggregate: DataFrame, table: str, checkpoint: str) -> Strea
     _ensure_table(aggregate.sparkSession, aggregate.schema, table)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        replace_table(batch, table)
+        publish_version(batch, table)
 
     return (aggregate.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -67,7 +67,7 @@ def test_export_stream_ingests_each_file_once_across_restart(spark, mid_root):
     table, ledger = "raw.stream_restart_entries", "raw.stream_restart_ledger"
     for i, part in enumerate([early, late, late]):
         part.write.mode("append").parquet(f"{folder}/batch{i}")
-        stream = export_stream.read_export_listing_stream(spark, f"{folder}/*", "*.parquet",
+        stream = export_stream.read_export_listing_stream(spark, f"{folder}/*",
                                                           files_per_batch=1)
         export_stream.ingest_time_entry_stream(stream, table, ledger, checkpoint).awaitTermination()
     spark.catalog.refreshTable(table)

@@ -143,16 +143,20 @@ def test_keyed_report_plans_no_shuffle(spark, small_root):
 def test_append_doubles_rows(spark, small_root):
     entries = spark.read.parquet(f"{small_root}/time_entries.parquet")
     copy = wjobs.append_raw_copies(spark, small_root)
-    assert copy.count() == 2 * entries.count()
+    assert_same_rows(spark_rows(copy.select(*entries.columns)), 2 * spark_rows(entries))
 
 
 def test_fact_same_without_broadcast(spark, mid_root):
     entries = spark.read.parquet(f"{mid_root}/time_entries.parquet")
     plans = spark.read.parquet(f"{mid_root}/allocations.parquet")
     broadcast = spark_rows(warehouse.fct_tasks(entries, plans))
-    shuffled = warehouse.fct_tasks(entries, plans, broadcast_rows=0)
-    assert "BroadcastExchange" not in shuffled._jdf.queryExecution().sparkPlan().toString()
-    assert_same_rows(spark_rows(shuffled), broadcast)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = warehouse.fct_tasks(entries, plans)
+        assert "BroadcastExchange" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+        assert_same_rows(spark_rows(shuffled), broadcast)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_skewed_person_report(spark):
