@@ -8,10 +8,10 @@ the text, and two sketches agree in a share of coordinates that is concentrated
 around the similarity of their texts.
 
 Documents that agree in a whole band of coordinates are candidates.  Each band's
-group is first compared with its smallest document; what isn't linked to it is
-then compared with the most similar sketches of other components, further and
-further down, until no candidates between components are left.  All links are
-confirmed on full shingle sets.
+group is first compared with its smallest document.  Where that leaves several
+components in a group, members of different components are compared with each
+other, the most similar sketches first.  All links are confirmed on full shingle
+sets.
 
 Documents with equal sets are linked without comparison.  Null and empty texts
 have no shingles and are linked with nothing; texts shorter than a shingle are
@@ -37,9 +37,9 @@ from quillstone.operators.graph import member_components
 BANDS, BAND_SIZE = 32, 5
 COORDINATES = BANDS * BAND_SIZE
 
-#: Candidates between components must agree in this share of coordinates, which is six
-#: standard deviations below what texts of the least linked similarity do.
-SLACK = 0.2
+#: Sketches may agree in this much less than the similarity asked for, which is about four
+#: standard deviations.
+SLACK = 0.13
 
 #: Members of a band's group that are compared in one task.
 TILE = 1000
@@ -109,10 +109,8 @@ def band_groups(sets: DataFrame) -> DataFrame:
     return stored(bands.join(shared, "band"), "band-groups")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
+def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(doc_id, shingles) with the full shingle sets of the documents in ``ids``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             shingles, bounds = distinct_shingles(batch.column("text"), size)
@@ -121,58 +119,69 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 pa.array([shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
                 ["doc_id", "shingles"])
 
-    full = stored(docs.join(wanted.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
+    return stored(docs.join(ids.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
                   .mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
 
+
+def similar(a: bytes, b: bytes, percent: int) -> bool:
+    """Whether two sorted sets have ``percent`` percent of their elements in common."""
+    both = np.frombuffer(a + b, np.uint64)
+    both = np.sort(both, kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "in_a"):
-            linked = []
-            for a, b in zip(batch.column("in_a").to_pylist(), batch.column("in_b").to_pylist()):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                both = np.concatenate([a, b])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * common >= percent * (len(a) + len(b) - common))
+            linked = [similar(a, b, percent) for a, b in zip(batch.column("in_a").to_pylist(),
+                                                             batch.column("in_b").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(
                 pa.array(linked, pa.bool_()))
 
-    return stored(pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("in_a")), "a")
-                  .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("in_b")), "b")
+    return stored(pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
                   .mapInArrow(compare, "a long, b long"), "links")
 
 
-def similar_between_components(members: DataFrame, percent: int, nearest: int) -> DataFrame:
-    """For each member of a band's group, its ``nearest`` most similar sketches of other components.
+def links_between_components(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of a band's group that are in different components.
 
-    ``members`` has band, doc_id, component, n_shingles, sketch and the number of
-    tiles of the group.  Every pair of tiles is compared in a task of its own.
+    ``members`` has band, doc_id, component, n_shingles, sketch, shingles and the
+    number of tiles of the group.  Every pair of tiles is compared in a task of its
+    own, and every pair of documents only in the first band that they share.  Pairs
+    whose components have been linked meanwhile need no comparison.
     """
     own = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
     others = F.sequence(F.lit(0), F.col("tiles") - 1)
     tiled = (members.withColumn("own", own).withColumn("other", F.explode(others))
-             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+             .select("band", "doc_id", "component", "n_shingles", "sketch", "shingles",
+                     F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     least = (percent / 100 - SLACK) * COORDINATES
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        ids, component = group["doc_id"].to_numpy(), group["component"].to_numpy()
-        counts = group["n_shingles"].to_numpy()
+        ids, component = group["doc_id"].to_numpy(), group["component"].to_numpy().copy()
+        counts, shingles = group["n_shingles"].to_numpy(), group["shingles"].to_pylist()
+        band = group["band"][0].as_py()[0] - 32
         sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
-        found_a, found_b = [], []
-        for k in range(len(ids)):
-            possible = np.flatnonzero((component < component[k]) & (100 * counts >= percent * counts[k])
-                                      & (100 * counts[k] >= percent * counts))
-            if len(possible) == 0:
-                continue
-            equal = (sketch[possible] == sketch[k]).sum(1)
-            best = np.argsort(-equal, kind="stable")[:nearest]
-            best = best[equal[best] >= least]
-            found_a += [ids[k]] * len(best)
-            found_b += ids[possible[best]].tolist()
-        return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
-
-    return (tiled.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = []
+        for k in range(1, len(ids)):
+            possible = np.flatnonzero((component[:k] != component[k]) & (100 * counts[:k] >= percent * counts[k])
+                                      & (100 * counts[k] >= percent * counts[:k]))
+            equal = sketch[possible] == sketch[k]
+            agree = equal.sum(1)
+            near = np.flatnonzero(agree >= least)
+            first = equal[near].reshape(-1, BANDS, BAND_SIZE).all(2).argmax(1) == band
+            near = near[first]
+            for other in possible[near[np.argsort(-agree[near], kind="stable")]]:
+                if component[other] != component[k] and similar(shingles[other], shingles[k], percent):
+                    links.append((ids[other], ids[k]))
+                    component[component == component[k]] = component[other]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+
+    return stored(tiled.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long"), "more-links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -200,24 +209,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     near = (groups.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
             .join(sizes.toDF("a", "in_a"), "a").join(sizes.toDF("b", "in_b"), "b")
             .where(100 * F.least("in_a", "in_b") >= percent * F.greatest("in_a", "in_b")).select("a", "b"))
-    tried = stored(near, "first-candidates")
-    links = confirmed(tried, docs, size, percent)
-    nearest = 8
-    while True:
-        found = stored(components(links), "components")
-        labelled = (groups.join(found, "doc_id", "left")
-                    .select("band", "n", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-        mixed_groups = stored(labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                              .where("low < high").select("band"), "open-bands")
-        members = (labelled.join(mixed_groups, "band").join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
-                   .withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int")))
-        pairs = similar_between_components(members, percent, nearest).join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "more-candidates")
-        if pairs.isEmpty():
-            break
-        links = links.union(confirmed(pairs, docs, size, percent))
-        tried = tried.union(pairs)
-        nearest *= 8
+    full = full_sets(docs, groups.select("doc_id").distinct(), size)
+    links = confirmed(near, full, percent)
+    found = stored(components(links), "components")
+    labelled = (groups.join(found, "doc_id", "left")
+                .select("band", "n", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    open_bands = stored(labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                        .where("low < high").select("band"), "open-bands")
+    members = (labelled.join(open_bands, "band").join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+               .join(full, "doc_id").withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int")))
+    more = links_between_components(members, percent)
+    if not more.isEmpty():
+        found = stored(components(links.union(more)), "components")
     names = stored(sets.select("set_name", F.col("doc_id").alias("first"))
                    .join(found.withColumnRenamed("doc_id", "first"), "first", "left")
                    .select("set_name", F.coalesce("component", "first").alias("component")), "set-components")
