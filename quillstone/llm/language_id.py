@@ -83,8 +83,10 @@ def language_vectors(docs: DataFrame) -> dict[str, np.ndarray]:
             vectors = run_vectors(runs)
             langs = batch.column("lang").dictionary_encode()
             codes = langs.indices.to_numpy()[owner]
+            # Every text counts the same, however long it is.
+            weights = 1 / np.bincount(owner)[owner]
             for k, lang in enumerate(langs.dictionary.to_pylist()):
-                counts = np.bincount(numbers[codes == k], minlength=len(runs))
+                counts = np.bincount(numbers[codes == k], weights[codes == k], minlength=len(runs))
                 sums[lang] = sums.get(lang, 0) + (counts.astype(np.float32) @ vectors).astype(np.float64)
         for lang, total in sums.items():
             yield pa.RecordBatch.from_arrays([
