@@ -9,7 +9,8 @@ from quillstone.operators import logs as ops
 from quillstone.plans import log_report as report_plans
 from quillstone.plans import log_storage
 from quillstone.session import pin_utc
-from quillstone.sources.tables import read_logs
+from quillstone.sources.csv_files import read_csv_folder
+from quillstone.sources.tables import LOG_SCHEMA, read_logs
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
@@ -151,6 +152,16 @@ def log_report_tuned(spark: SparkSession, root: str) -> DataFrame:
     return report_plans.log_report_tuned(_logs(spark, root))
 
 
+def log_error_count_after_tuned(spark: SparkSession, root: str) -> DataFrame:
+    """The tuned report with the ERROR rows after midnight of 31 August as a seventh result."""
+    return report_plans.log_report_tuned(_logs(spark, root), after=ops.AUGUST_31_CUTOFF)
+
+
+def log_report_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The six log results over a folder of header CSV files (timestamp, level, message)."""
+    return report_plans.log_report(read_csv_folder(pin_utc(spark), path, LOG_SCHEMA))
+
+
 def write_logs_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Store the logs partitioned by month as table logs.app_logs_by_month."""
     return log_storage.write_logs_by_month(_logs(spark, root), "logs.app_logs_by_month")

@@ -161,6 +161,11 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh_warehouse(read_export_files(pin_utc(spark), root))
 
 
+def refresh_warehouse_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily full refresh from a real drop folder of export files."""
+    return refresh.refresh_warehouse(exports.read_drop_folder(pin_utc(spark), folder))
+
+
 def load_warehouse_relational(spark: SparkSession, root: str) -> DataFrame:
     """Model the drop folder and load all seven tables into a relational database over JDBC.
 

@@ -73,9 +73,13 @@ def log_report(logs: DataFrame, july: str = JULY_CUTOFF, september: str = SEPTEM
 
 
 def log_report_tuned(logs: DataFrame, partitions: int = 100, july: str = JULY_CUTOFF,
-                     september: str = SEPTEMBER_CUTOFF, level: str = ERROR_LEVEL) -> DataFrame:
+                     september: str = SEPTEMBER_CUTOFF, level: str = ERROR_LEVEL,
+                     after: str | None = None) -> DataFrame:
     """The same six results with round-robin partitioning and two cached slices.
 
+    With ``after``, a time within the first slice, a seventh result
+    ``error_count_after`` counts the ERROR rows stamped strictly after it.
+
     The result is checkpointed before the slices are released, so the
     returned DataFrame no longer depends on the cache.
     """
@@ -99,6 +103,9 @@ def log_report_tuned(logs: DataFrame, partitions: int = 100, july: str = JULY_CU
                    .agg(F.count("message").alias("value")),
                    "level_month", level=F.col("level"), month=F.col("month")),
         ]
+        if after is not None:
+            later = since_july.where((F.col("timestamp") > instant(after)) & (F.col("level") == level))
+            parts.append(_shape(later.agg(F.count(F.lit(1)).alias("value")), "error_count_after"))
         return checkpointed(reduce(DataFrame.unionByName, parts))
     finally:
         since_sept.unpersist()

@@ -59,15 +59,16 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def read_log_csv(spark: SparkSession, path: str, schema: StructType,
-                 timestamp_format: str | None = None) -> DataFrame:
+                 timestamp_format: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read header CSV log files with a declared schema, binding columns by position.
 
     Malformed values do not stop the read: a timestamp that does not parse
     becomes NULL and the row is kept (permissive mode).  Quoted fields may hold
-    commas, doubled quotes and line breaks.
+    commas, doubled quotes and line breaks.  Without line breaks in messages,
+    ``multi_line=False`` lets many tasks share one large file.
     """
     reader = (spark.read.schema(schema)
-              .options(header="true", escape='"', quote='"', multiLine="true",
+              .options(header="true", escape='"', quote='"', multiLine=str(multi_line).lower(),
                        mode="PERMISSIVE", encoding="UTF-8"))
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
