@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillstone.llm import decontamination, exact_duplicates, language_id, near_duplicates, packing
 from quillstone.llm.jobs import tokenizer
@@ -11,8 +12,9 @@ from quillstone.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-#: Texts less similar than this to every known language are rejected.
-LEAST_LANGUAGE_SCORE = 0.1
+#: Texts less similar than this to every known language are rejected, if they are long
+#: enough to tell.
+LEAST_LANGUAGE_SCORE, JUDGED_CHARACTERS = 0.1, 200
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -24,7 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Drop texts without letters and texts in none of the languages that the labels name."""
     docs = docs.select(*COLUMNS)
     identified = language_id.identify(docs, language_id.language_vectors(docs))
-    return identified.where(f"lang_pred != '{language_id.UNKNOWN}' AND score >= {LEAST_LANGUAGE_SCORE}").select(*COLUMNS)
+    unlike = F.col("score") < LEAST_LANGUAGE_SCORE
+    rejected = (F.col("lang_pred") == language_id.UNKNOWN) | (unlike & (F.char_length("text") >= JUDGED_CHARACTERS))
+    return identified.where(~rejected).select(*COLUMNS)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -37,10 +37,10 @@ class Words:
     vocabulary: pa.Array
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, equal in every process."""
+    def hashes(self, first: int | None = None) -> np.ndarray:
+        """A 64-bit hash of every word, or of its first bytes, equal in every process."""
         words = self.vocabulary.to_numpy(zero_copy_only=False)
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        distinct = np.fromiter((xxhash.xxh3_64_intdigest(w[:first]) for w in words), np.uint64, len(words))
         return distinct[self.codes]
 
 
