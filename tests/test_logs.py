@@ -120,8 +120,9 @@ def test_late_arrivals_block_boundaries(spark):
         assert got == [("m2", 1800.0), ("m4", 60.0)]
 
 
+@pytest.mark.parametrize("span", [None, ("2024-01-01", "2025-01-01")])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_late_arrivals_match_running_maximum(spark, scale):
+def test_late_arrivals_match_running_maximum(spark, scale, span):
     root = data_dir(scale)
     logs = spark.read.parquet(f"{root}/app_logs.parquet")
     ordered = (logs.select("timestamp", "level", "message",
@@ -136,8 +137,8 @@ def test_late_arrivals_match_running_maximum(spark, scale):
             continue
         if newest is not None and newest > ts:
             expected.append((r.i, (newest - ts).total_seconds()))
-        if start <= ts.astimezone(dt.timezone.utc) < end:
+        if span is None or start <= ts.astimezone(dt.timezone.utc) < end:
             newest = ts if newest is None or ts > newest else newest
     got = sorted((r.row_index, round(r.late_seconds, 6))
-                 for r in ops.late_arrivals(logs, block_rows=997).collect())
+                 for r in ops.late_arrivals(logs, block_rows=997, span=span).collect())
     assert got == sorted((i, round(s, 6)) for i, s in expected)
