@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstone.functions.columns import nan_to_null, strip_ws, trimmed_length
+from quillstone.functions.columns import md5_key, nan_to_null, strip_ws, trimmed_length
 
 # Required (NOT NULL) columns of each table.
 REQUIRED_COLUMNS = {
@@ -65,11 +65,17 @@ def primary_key_violations(dim_projects: DataFrame, dim_team: DataFrame) -> Data
 
 
 def missing_parent(child: DataFrame, parent: DataFrame, key: str, natural: str) -> DataFrame:
-    """Child rows whose non-NULL ``key`` has no parent row, counted per key."""
-    parents = parent.select(key).distinct()
-    return (child.where(F.col(key).isNotNull()).join(parents, key, "left_anti")
+    """Child rows whose ``natural`` text has no parent row with its ``key``, counted per key.
+
+    Rows are counted per text first, so only one row per distinct text is hashed
+    and compared.
+    """
+    counted = (child.where(F.col(natural).isNotNull())
+               .groupBy(natural).agg(F.count(F.lit(1)).alias("texts"))
+               .withColumn(key, md5_key(natural)))
+    return (counted.join(parent.select(key), key, "left_anti")
             .groupBy(key)
-            .agg(F.min(natural).alias("natural_value"), F.count(F.lit(1)).alias("row_count"))
+            .agg(F.min(natural).alias("natural_value"), F.sum("texts").alias("row_count"))
             .select(F.lit(key).alias("column_name"), F.col(key).alias("key_value"),
                     "natural_value", "row_count"))
 
@@ -78,8 +84,8 @@ def foreign_key_violations(fact: DataFrame, dim_projects: DataFrame,
                            dim_team: DataFrame) -> DataFrame:
     """Fact rows whose project_id or member_id is missing from its dimension.
 
-    ``fact`` must carry the natural ``project`` and ``name`` text next to the
-    keys (see ``fact_with_natural_keys``).
+    ``fact`` must carry the natural ``project`` and ``name`` text that the keys
+    are made from (see ``fact_with_natural_keys``).
     """
     return missing_parent(fact, dim_projects, "project_id", "project").unionByName(
         missing_parent(fact, dim_team, "member_id", "name"))

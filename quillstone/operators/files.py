@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 def duplicate_files(files: DataFrame) -> DataFrame:
     """Files whose body equals at least one other file's body, byte for byte.
 
-    Bodies are grouped exactly (the MD5 digest only labels the group).  The
-    per-body count and earliest file are partial aggregates, so even a body
-    shared by a third of all files is reduced before the shuffle; the file
-    list is then recovered by joining back instead of collecting names.
+    Digest and size tell which bodies can have a copy, and only those are
+    compared in full.  The per-body count and earliest file are partial
+    aggregates, so even a body shared by a third of all files is reduced before
+    the shuffle; the file list is then recovered by joining back instead of
+    collecting names.
     """
     keyed = (files.where(F.col("body").isNotNull())
-             .select("file_name", "modified_at", "body", F.md5("body").alias("body_md5")))
-    groups = (keyed.groupBy("body_md5", "body")
+             .select("file_name", "modified_at", "body", F.md5("body").alias("body_md5"),
+                     F.octet_length("body").alias("size")))
+    repeated = (keyed.groupBy("body_md5", "size").agg(F.count(F.lit(1)).alias("files"))
+                .where(F.col("files") > 1))
+    suspects = keyed.join(repeated, ["body_md5", "size"], "left_semi")
+    groups = (suspects.groupBy("body_md5", "body")
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.min_by("file_name", F.struct("modified_at", "file_name")).alias("first_file"))
               .where(F.col("copies") > 1))
-    return (keyed.join(groups, ["body_md5", "body"], "inner")
+    return (suspects.join(groups, ["body_md5", "body"], "inner")
             .select("file_name", "body_md5", "copies", "first_file"))
 
 

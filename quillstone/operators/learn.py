@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
+    FeatureHasher,
     HashingTF,
     IndexToString,
-    OneHotEncoder,
     RegexTokenizer,
     StringIndexer,
     VectorAssembler,
@@ -28,6 +28,9 @@ from quillstone.session import checkpointed
 LEVEL_LABELS = ["INFO", "WARNING", "ERROR", "DEBUG"]
 HASH_FEATURES = 1 << 18
 
+# Width of the hashed roles and tasks of the hours model, whatever their number.
+CATEGORY_FEATURES = 1 << 10
+
 
 def _message_text() -> F.Column:
     return F.concat_ws(" ", message_template("message"), F.col("message"))
@@ -73,14 +76,24 @@ def level_classifier(logs: DataFrame) -> DataFrame:
     return predict_levels(fit_level_classifier(logs), messages)
 
 
-def volume_forecast(logs: DataFrame, horizon_days: int = 28, history_weeks: int = 8,
+def _weighted_mean(value: F.Column) -> F.Column:
+    return F.sum(F.col("weight") * value) / F.sum("weight")
+
+
+def _weighted_deviation(value: F.Column) -> F.Column:
+    variance = _weighted_mean(value * value) - F.pow(_weighted_mean(value), F.lit(2.0))
+    return F.sqrt(F.greatest(F.lit(0.0), variance))
+
+
+def volume_forecast(logs: DataFrame, horizon_days: int = 28, half_life_weeks: float = 4,
                     level: str = ERROR_LEVEL) -> DataFrame:
     """Forecast daily rows and ERROR rows for ``horizon_days`` after the data ends.
 
-    The data end is the last day whose volume reaches a tenth of the median
-    day, so a few stray future stamps do not move it.  Each forecast day gets
-    the mean (and a two-sigma band) of the same weekday over the last
-    ``history_weeks`` weeks before the end; days without rows count 0.
+    The data begin and end with the first and last day whose volume reaches a
+    tenth of the median day, so a few stray stamps do not move them.  Each
+    forecast day gets the weighted mean (and a two-sigma band) of all days of the
+    same weekday; a day's weight halves with every ``half_life_weeks`` weeks
+    before the end, and days without rows count 0.
     The per-day counts are checkpointed (one row per day), so the log table
     is scanned once although the series is read three times.
     """
@@ -89,17 +102,19 @@ def volume_forecast(logs: DataFrame, horizon_days: int = 28, history_weeks: int
                          .agg(F.count(F.lit(1)).alias("rows"),
                               F.count_if(F.col("level") == level).alias("errors")))
     median = daily.select(F.percentile_approx("rows", 0.5)).scalar()
-    end = daily.where(F.col("rows") * 10 >= median).select(F.max("date")).scalar()
-    start = F.date_sub(end, 7 * history_weeks - 1)
+    usual = daily.where(F.col("rows") * 10 >= median)
+    start, end = usual.select(F.min("date")).scalar(), usual.select(F.max("date")).scalar()
     spark = logs.sparkSession
     history_days = spark.range(1).select(F.explode(F.sequence(start, end)).alias("date"))
     history = (history_days.join(daily, "date", "left")
                .select("date", F.coalesce("rows", F.lit(0)).alias("rows"),
                        F.coalesce("errors", F.lit(0)).alias("errors"))
-               .withColumn("weekday", F.weekday("date")))
+               .withColumn("weekday", F.weekday("date"))
+               .withColumn("weight", F.pow(F.lit(0.5), F.datediff(end, "date") / (7 * half_life_weeks))))
     profile = history.groupBy("weekday").agg(
-        F.avg("rows").alias("forecast_rows"), F.stddev_pop("rows").alias("rows_sd"),
-        F.avg("errors").alias("forecast_error_rows"), F.stddev_pop("errors").alias("errors_sd"),
+        _weighted_mean(F.col("rows")).alias("forecast_rows"), _weighted_deviation(F.col("rows")).alias("rows_sd"),
+        _weighted_mean(F.col("errors")).alias("forecast_error_rows"),
+        _weighted_deviation(F.col("errors")).alias("errors_sd"),
         F.count(F.lit(1)).alias("basis_days"))
     future = (spark.range(1)
               .select(F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days)))
@@ -155,11 +170,9 @@ def tracked_hours_model(time_entries: DataFrame, allocations: DataFrame,
     frame = frame.withColumn("split", F.when(bucket < int(test_share * 10_000), F.lit("test"))
                              .otherwise(F.lit("train")))
     stages = [
-        StringIndexer(inputCols=["role", "task"], outputCols=["role_ix", "task_ix"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["role_ix", "task_ix"], outputCols=["role_vec", "task_vec"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["role_vec", "task_vec", "est_value", "est_missing",
+        FeatureHasher(inputCols=["role", "task"], outputCol="categories",
+                      numFeatures=CATEGORY_FEATURES),
+        VectorAssembler(inputCols=["categories", "est_value", "est_missing",
                                    "days_value", "days_missing"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="tracked_hours", regParam=0.1,
                          elasticNetParam=0.0),

@@ -109,12 +109,22 @@ def test_awkward_bodies(spark):
 
 
 def test_refresh_writes_nothing_on_violations(spark, mid_root):
+    # Made-up, fully valid exports, loaded before the refused ones.
+    clean = spark.createDataFrame([
+        _file("ClickUp_k_2024-01-01.csv", exports.EXPECTED_HEADERS["time_entries"]
+              + "\nC1,P1,m1,Build,2024-01-03,2,kept,Yes\n"),
+        _file("Float_k_2024-01-01.csv", exports.EXPECTED_HEADERS["allocations"]
+              + "\nC1,P1,Dev,m1,Build,2024-01-01,2024-01-31,40\n"),
+    ], EXPORT_FILE_SCHEMA)
+    refresh.refresh_warehouse(clean)
+    before = {t: spark.table(t).collect() for t in refresh.WAREHOUSE_TABLES}
+    assert all(len(rows) == 1 for rows in before.values())
     summary = {r.table_name: r for r in wjobs.refresh_warehouse(spark, mid_root).collect()}
     assert set(summary) == set(refresh.WAREHOUSE_TABLES)
-    written = {r.written for r in summary.values()}
-    assert len(written) == 1
-    if any(r.violations for r in summary.values()):
-        assert written == {False}
+    assert summary["raw.time_entries"].violations == 9
+    assert summary["fact.fct_tasks"].violations == 36
+    assert {r.written for r in summary.values()} == {False}
+    assert {t: spark.table(t).collect() for t in refresh.WAREHOUSE_TABLES} == before
 
 
 def test_refresh_loads_clean_folder_and_reruns_identically(spark):
@@ -136,7 +146,7 @@ def test_refresh_loads_clean_folder_and_reruns_identically(spark):
 
 
 def test_duplicate_files_exact(spark):
-    # Made-up bodies: two copies, one near copy differing by a trailing newline.
+    # Made-up bodies: two copies, one near copy without the line break.
     files = spark.createDataFrame([
         _file("a.csv", "x\n", 5), _file("b.csv", "x\n", 1), _file("c.csv", "x"),
         _file("d.xlsx", None),

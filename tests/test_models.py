@@ -116,7 +116,23 @@ def test_hours_model_scores_every_allocation(spark, mid_root):
     plans = spark.read.parquet(f"{mid_root}/allocations.parquet").count()
     assert scored.count() == plans
     error = learn.held_out_error(scored).first()
-    assert error.test_rows > 0 and math.isfinite(error.model_rmse)
+    assert error.test_rows > 0
+    assert error.model_rmse <= 1.1 * error.baseline_rmse
+
+
+def test_hours_model_learns_from_tasks(spark):
+    # Made-up plans whose tracked hours depend on the task alone.
+    keys = [("C", f"P{i}", f"m{i}", "Build" if i % 2 else "Test") for i in range(200)]
+    day = dt.date(2024, 1, 1)
+    entries = spark.createDataFrame(
+        [(*k, 100.0 if k[3] == "Build" else 10.0) for k in keys],
+        "client string, project string, name string, task string, hours double")
+    plans = spark.createDataFrame(
+        [(*k, "Dev" if i % 3 else None, day, day, 8.0) for i, k in enumerate(keys)],
+        "client string, project string, name string, task string, role string, "
+        "start_date date, end_date date, estimated_hours double")
+    error = learn.held_out_error(learn.tracked_hours_model(entries, plans)).first()
+    assert error.model_rmse < 0.1 * error.baseline_rmse
 
 
 def test_families_link_one_word_differences(spark):
