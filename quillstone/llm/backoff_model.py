@@ -5,27 +5,32 @@ shared among the words that never followed a context, in proportion to their own
 probability.  Backoff weights are exact, so the probabilities of all words and of
 one unknown word add up to one after every context.
 
-The probability of a pair is looked up in the table of pairs and, where it isn't
-there, falls back to the context's weight and the word's own probability.  So a
-text's score is the sum of its words' fallback values, and of what its seen
-pairs gain over them.
+Words that make up less than a given share of all tokens are rare.  In pairs, all
+rare words and the unknown word count as one symbol, whose probability they then
+divide by their own counts.  As only so many words can have that share or more,
+the other symbols have small numbers, and what is known of each fits in every
+task, however long the texts.  The counts of rare words and of pairs grow with the
+texts; they are kept in tables of sorted arrays, one row for each bucket of keys.
+To score texts, each block of them asks the buckets for the counts of its keys.
 
 Words are lower-cased runs without white space; each text ends with one end
-token and begins after one.  Null texts count as empty.  Rows that repeat an id
-are scored together.
+token and begins after one.  Null texts count as empty.  Every row is scored by
+itself, also where rows repeat an id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstone.llm.text import split_words, stored, text_slices
+from quillstone.llm.text import mixed, split_words, stored, text_slices
 
 #: The end token; no word hashes to it but by chance.
 END = np.uint64(1)
@@ -33,95 +38,233 @@ END = np.uint64(1)
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 
+#: Words with less than this share of all tokens are rare.
+RARE_BELOW = 2.0 ** -20
+
+#: Bits of a symbol's number in the key of a pair; 1 / RARE_BELOW + 1 numbers fit.
+SYMBOL_BITS = 21
+
 #: Bytes of text whose words and pairs are counted together before they are shuffled.
 COUNTED_BYTES = 16 << 20
 
+COUNTS = "bucket long, keys binary, counts binary, entries long, total long, having array<long>"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers, all their first bytes first."""
+    octets = np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8)
+    return zstandard.compress(octets.T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    octets = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(octets.T).view(np.uint64).ravel()
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data), dtype=np.uint64)
+
 
-def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens, an end token before and after each text, and the text of each place."""
+def tokenized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of all texts as codes, the hash that each code stands for, and the texts' bounds."""
     words = split_words(texts)
-    count = len(texts)
-    hashes = np.insert(words.hashes(), np.repeat(words.bounds[1:], 1), END)
-    bounds = words.bounds + np.arange(count + 1)
-    return np.concatenate([[END], hashes]), np.repeat(np.arange(count), np.diff(bounds))
+    size = len(words.vocabulary)
+    hashes = np.append(replace(words, codes=np.arange(size)).hashes(), END)
+    return (np.insert(words.codes.astype(np.int64), words.bounds[1:], size), hashes,
+            words.bounds + np.arange(len(texts) + 1))
 
 
-def as_long(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+def pair_keys(symbols: np.ndarray, end: int) -> np.ndarray:
+    """The key of every token's symbol with the one before it."""
+    before = np.concatenate([[end], symbols[:-1]])
+    return (before << SYMBOL_BITS | symbols).astype(np.uint64)
 
 
-def counted(docs: DataFrame, pairs: bool) -> DataFrame:
-    """How often each word, or each pair of a context and a word, occurs."""
-    names = ["context", "word"] if pairs else ["word"]
+def bucket_places(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Every bucket that has keys, with their places in ascending order."""
+    bucket = (mixed(keys) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(bounds)):
+        yield int(b), order[bounds[b]:bounds[b + 1]]
 
+
+def counted(docs: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+            buckets: int, first: int, label: str) -> DataFrame:
+    """Add up the counts of keys, which ``keys_of`` takes from texts, in buckets numbered from ``first``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=COUNTED_BYTES):
-            tokens, _ = token_hashes(batch.column("text"))
-            columns = [tokens[:-1], tokens[1:]] if pairs else [tokens[1:]]
-            table = pa.table([as_long(np.ascontiguousarray(c)) for c in columns], names)
-            table = table.group_by(names).aggregate([([], "count_all")])
-            yield from table.rename_columns([*names, "n"]).to_batches()
+            keys, counts = keys_of(batch.column("text"))
+            rows = [{"bucket": first + b, "keys": pack_sorted(keys[at]), "counts": pack(counts[at])}
+                    for b, at in bucket_places(keys, buckets)]
+            yield pa.RecordBatch.from_pylist(
+                rows, pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys = np.concatenate([unpack_sorted(k) for k in rows["keys"].to_pylist()])
+        counts = np.concatenate([unpack(c) for c in rows["counts"].to_pylist()])
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=keys[0] + np.uint64(1)))
+        keys, counts = keys[starts], np.add.reduceat(counts, starts)
+        having = np.bincount(np.minimum(counts, DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
+        return pa.table({
+            "bucket": pa.array([rows["bucket"][0].as_py()], pa.int64()), "keys": pa.array([pack_sorted(keys)], pa.binary()),
+            "counts": pa.array([pack(counts)], pa.binary()), "entries": pa.array([len(keys)], pa.int64()),
+            "total": pa.array([int(counts.sum())], pa.int64()),
+            "having": pa.array([having[1:DISCOUNTED + 2].tolist()], pa.list_(pa.int64()))})
 
-    return (docs.select("text").mapInArrow(count, ", ".join(f"{n} long" for n in [*names, "n"]))
-            .groupBy(*names).agg(F.sum("n").alias("n")))
+    parts = docs.select("text").mapInArrow(count, "bucket long, keys binary, counts binary")
+    return stored(parts.groupBy("bucket").applyInArrow(add, COUNTS), label)
 
 
-def discount(counts: DataFrame) -> Column:
-    """The Good-Turing share of ``n`` that is kept, from how many entries have each count."""
-    have = dict(counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())
-    rest = (DISCOUNTED + 1) * have.get(DISCOUNTED + 1, 0) / max(have.get(1, 0), 1)
-    share = F.lit(1.0)
+def kept_shares(counts: DataFrame) -> tuple[np.ndarray, int, int]:
+    """The Good-Turing share that is kept of each count (the last is for all higher ones), tokens and entries."""
+    row = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in
+                       ("total", "entries", *(F.col("having")[k] for k in range(DISCOUNTED + 1))))).first()
+    tokens, entries, *having = row
+    rest = (DISCOUNTED + 1) * having[DISCOUNTED] / max(having[0], 1)
+    shares = np.ones(DISCOUNTED + 2)
     for n in range(1, DISCOUNTED + 1):
-        ratio = (n + 1) * have.get(n + 1, 0) / (n * max(have.get(n, 0), 1))
+        ratio = (n + 1) * having[n] / (n * max(having[n - 1], 1))
         kept = (ratio - rest) / (1 - rest) if rest < 1 else 1.0
         # Sparse counts can give estimates outside of (0, 1); half a count is then taken off.
-        share = F.when(F.col("n") == n, F.lit(kept if 0 < kept < 1 else 1 - 0.5 / n)).otherwise(share)
-    return share
+        shares[n] = kept if 0 < kept < 1 else 1 - 0.5 / n
+    return shares, tokens, entries
+
+
+def discounted(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    return shares[np.minimum(counts, DISCOUNTED + 1).astype(np.int64)] * counts
 
 
 @dataclass
-class BackoffModel:
-    """Tables ``words`` (word, n, p, weight) and ``pairs`` (context, word, p, gain).
+class Symbols:
+    """What every task knows: arrays by a symbol's number; 0 stands for all rare words.
 
-    ``p`` is a probability, ``weight`` the backoff weight of a word as context,
-    ``gain`` what a pair's log10 probability has over its fallback.
+    ``hashes`` (ascending, from number 1 on), ``counts`` and probabilities ``p`` of the words; ``totals``
+    and backoff ``weights`` of the words as contexts.  Of rare words, a count n has the
+    probability ``word_scale`` times the discounted n, and the unknown word has ``unknown``.
     """
 
-    words: DataFrame
-    pairs: DataFrame
+    hashes: np.ndarray
+    counts: np.ndarray
+    p: np.ndarray
+    word_shares: np.ndarray
+    word_scale: float
+    unknown: float
+    totals: np.ndarray | None = None
+    weights: np.ndarray | None = None
+    pair_shares: np.ndarray | None = None
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of every word's symbol."""
+        if len(self.hashes) == 0:
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at + 1, 0)
+
+    def pair_probabilities(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """A seen pair's discounted share of its context, or else the context's weight times the word's own."""
+        context, word = (keys >> np.uint64(SYMBOL_BITS)).astype(np.int64), keys.astype(np.int64) & (1 << SYMBOL_BITS) - 1
+        return np.where(counts > 0, discounted(counts, self.pair_shares) / self.totals[context],
+                        self.weights[context] * self.p[word])
+
+    def rare_probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """Of rare words by their counts; 0 is the unknown word's."""
+        return np.where(counts > 0, discounted(counts, self.word_shares) * self.word_scale, self.unknown)
+
+
+@dataclass
+class BackoffModel:
+    """``counts`` has a row for each bucket of words (the first ``buckets``) and of pairs (as many again)."""
+
+    counts: DataFrame
+    buckets: int
+    symbols: Broadcast
     tokens: int
     types: int
-    unknown: float
 
 
-def fit(docs: DataFrame) -> BackoffModel:
-    """Learn from the texts of ``docs``; the tables grow with them."""
-    words = stored(counted(docs, pairs=False), "word-counts")
-    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    share = discount(words)
-    seen = float(words.agg(F.sum(share * F.col("n"))).first()[0] or 0) / max(tokens, 1)
-    # Without rare words nothing is freed; then one token more is taken for the unknown word.
-    scale = 1.0 if seen < 1 - 1e-9 else tokens / (tokens + 1)
-    words = words.select("word", "n", (share * F.col("n") * (scale / max(tokens, 1))).alias("p"))
-
-    pairs = stored(counted(docs, pairs=True), "pair-counts")
-    totals = pairs.groupBy("context").agg(F.sum("n").alias("total"))
-    shares = (pairs.withColumn("kept", discount(pairs) * F.col("n"))
-              .join(words.select("word", F.col("p").alias("word_p")), "word"))
-    contexts = (shares.groupBy("context").agg(F.sum("kept").alias("kept"), F.sum("word_p").alias("covered"))
-                .join(totals, "context"))
-    full = F.col("kept") >= F.col("total") * (1 - 1e-9)
-    contexts = stored(contexts.select(
-        "context", F.when(full, F.col("total") + 1).otherwise(F.col("total")).alias("total"), "kept", "covered")
-        .select("context", "total", ((1 - F.col("kept") / F.col("total"))
-                                     / F.greatest(1 - F.col("covered"), F.lit(1e-12))).alias("weight")), "contexts")
-    p = F.col("kept") / F.col("total")
-    gains = shares.join(contexts, "context").select(
-        "context", "word", p.alias("p"), (F.log10(p) - F.log10("weight") - F.log10("word_p")).alias("gain"))
-    words = words.join(contexts.select(F.col("context").alias("word"), "weight"), "word", "left").select(
-        "word", "n", "p", F.coalesce("weight", F.lit(1.0)).alias("weight"))
-    return BackoffModel(stored(words, "word-model"), stored(gains, "pair-model"), tokens, types,
-                        1 - seen * scale)
+def frequent_words(words: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, ascending, and counts of the words with ``least`` or more; that bounds how many there are."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                keys, counts = unpack_sorted(keys), unpack(counts)
+                often = counts >= least
+                yield pa.record_batch([keys[often].view(np.int64), counts[often].view(np.int64)], ["word", "n"])
+
+    found = words.select("keys", "counts").mapInArrow(choose, "word long, n long").toArrow()
+    hashes = found["word"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], found["n"].to_numpy()[order].astype(np.int64)
+
+
+def context_sums(pairs: DataFrame, symbols: Broadcast) -> np.ndarray:
+    """By context: its count, its discounted count, and the probability of all words seen after it."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = symbols.value
+        sums = np.zeros((3, len(known.p)))
+        for batch in batches:
+            for keys, counts in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                keys, counts = unpack_sorted(keys).astype(np.int64), unpack(counts)
+                context, word = keys >> SYMBOL_BITS, keys & (1 << SYMBOL_BITS) - 1
+                for k, values in enumerate((counts, discounted(counts, known.pair_shares), known.p[word])):
+                    sums[k] += np.bincount(context, values, len(known.p))
+        seen = np.flatnonzero(sums[0])
+        yield pa.record_batch([seen, *sums[:, seen]], ["context", "total", "kept", "covered"])
+
+    names = ["total", "kept", "covered"]
+    found = (pairs.select("keys", "counts").mapInArrow(add, "context long, total double, kept double, covered double")
+             .groupBy("context").agg(*(F.sum(n).alias(n) for n in names)).toArrow())
+    sums = np.zeros((3, len(symbols.value.p)))
+    sums[:, found["context"].to_numpy().astype(np.int64)] = [found[n].to_numpy() for n in names]
+    return sums
+
+
+def fit(docs: DataFrame, rare_below: float = RARE_BELOW) -> BackoffModel:
+    """Learn from the texts of ``docs``; ``rare_below`` is 2 ** -20 or more."""
+    if rare_below < RARE_BELOW:
+        raise ValueError(f"rare_below must be {RARE_BELOW} or more")
+    spark = docs.sparkSession
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        codes, hashes, _ = tokenized(texts)
+        order = np.argsort(hashes)
+        return hashes[order], np.bincount(codes, minlength=len(hashes))[order]
+
+    words = counted(docs, word_counts, buckets, 0, "word-counts")
+    shares, tokens, types = kept_shares(words)
+    hashes, counts = frequent_words(words, rare_below * tokens)
+    having = words.agg(*(F.coalesce(F.sum(F.col("having")[k]), F.lit(0)) for k in range(DISCOUNTED))).first()
+    freed = sum(n * (1 - shares[n]) * having[n - 1] for n in range(1, DISCOUNTED + 1))
+    # Without words of low counts nothing is freed; then one token more is taken for the unknown word.
+    size = tokens if freed > 0 else tokens + 1
+    scale, unknown = 1 / max(size, 1), (freed or 1) / max(size, 1)
+    p = discounted(counts, shares) * scale
+    symbols = Symbols(hashes, np.append(0, counts), np.append(max(1 - p.sum(), unknown), p), shares, scale, unknown)
+    known = spark.sparkContext.broadcast(symbols)
+
+    def pair_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        codes, hashes, _ = tokenized(texts)
+        numbers = known.value.numbers(hashes)
+        return np.unique(pair_keys(numbers[codes], numbers[-1]), return_counts=True)
+
+    pairs = counted(docs, pair_counts, buckets, buckets, "pair-counts")
+    symbols.pair_shares = kept_shares(pairs)[0]
+    total, kept, covered = context_sums(pairs, spark.sparkContext.broadcast(symbols))
+    left, free = 1 - covered, total - kept
+    # After a context that all symbols have followed, nothing is left to back off to; where no count was
+    # low, one more is taken for what is left.
+    symbols.totals = np.where(total == 0, 1, np.where(left < 1e-12, kept, np.where(free > 0, total, total + 1)))
+    symbols.weights = np.where((total == 0) | (left < 1e-12), 1,
+                               np.where(free > 0, free, 1) / symbols.totals / np.maximum(left, 1e-12))
+    return BackoffModel(words.unionByName(pairs), buckets, spark.sparkContext.broadcast(symbols), tokens, types)
 
 
 def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
@@ -129,37 +272,71 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
 
     The base score is that of single words with a tenth added to each count.
     """
-    def occurrences(pairs: bool):
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, limit=COUNTED_BYTES):
-                tokens, owner = token_hashes(batch.column("text"))
-                ids = batch.column("doc_id").take(pa.array(owner))
-                table = pa.table([ids, as_long(tokens[:-1].copy()), as_long(tokens[1:].copy())],
-                                 ["doc_id", "context", "word"])
-                if pairs:
-                    table = table.group_by(["doc_id", "context", "word"]).aggregate([([], "count_all")])
-                    yield from table.rename_columns(["doc_id", "context", "word", "n"]).to_batches()
-                    continue
-                ones, zeros = pa.array(np.ones(len(ids), np.int64)), pa.array(np.zeros(len(ids), np.int64))
-                table = pa.concat_tables([
-                    pa.table([ids, table["word"], ones, zeros], ["doc_id", "word", "n", "as_context"]),
-                    pa.table([ids, table["context"], zeros, ones], ["doc_id", "word", "n", "as_context"])])
-                table = table.group_by(["doc_id", "word"]).aggregate([("n", "sum"), ("as_context", "sum")])
-                yield from table.rename_columns(["doc_id", "word", "n", "as_context"]).to_batches()
-        return count
-
-    texts = docs.select("doc_id", "text")
-    n, known = F.col("n"), F.coalesce("seen", F.lit(0))
-    words = (texts.mapInArrow(occurrences(False), "doc_id long, word long, n long, as_context long")
-             .join(model.words.withColumnRenamed("n", "seen"), "word", "left")
-             .groupBy("doc_id").agg(
-                 F.sum("n").alias("n_tokens"), F.sum(F.when(known > 0, n).otherwise(0)).alias("n_known"),
-                 F.sum(n * F.log10((known + 0.1) / (model.tokens + 0.1 * (model.types + 1)))).alias("base_score"),
-                 F.sum(n * F.log10(F.coalesce("p", F.lit(model.unknown)))
-                       + F.col("as_context") * F.log10(F.coalesce("weight", F.lit(1.0)))).alias("fallback")))
-    gains = (texts.mapInArrow(occurrences(True), "doc_id long, context long, word long, n long")
-             .join(model.pairs.select("context", "word", "gain"), ["context", "word"])
-             .groupBy("doc_id").agg(F.sum(n * F.col("gain")).alias("gain")).withColumnRenamed("doc_id", "of"))
-    return words.join(gains, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
-        "doc_id", "n_tokens", "n_known", "base_score",
-        (F.col("fallback") + F.coalesce("gain", F.lit(0.0))).alias("score"))
+    symbols, buckets, tokens, types = model.symbols, model.buckets, model.tokens, model.types
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's tokens: symbols' numbers, and beyond those the places of its rare words."""
+        part = TaskContext.get().partitionId()
+        for k, batch in enumerate(text_slices(batches, limit=COUNTED_BYTES)):
+            codes, hashes, bounds = tokenized(batch.column("text"))
+            numbers = symbols.value.numbers(hashes)
+            rare, at = np.unique(hashes[numbers == 0], return_inverse=True)
+            numbers[numbers == 0] = len(symbols.value.p) + at
+            yield pa.record_batch([
+                pa.array([part << 32 | k], pa.int64()), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                pa.array([pack_sorted(bounds.astype(np.uint64))], pa.binary()), pa.array([pack_sorted(rare)], pa.binary()),
+                pa.array([pack(numbers[codes])], pa.binary())], ["block", "ids", "bounds", "rare", "tokens"])
+
+    def block_keys(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known = symbols.value
+        own = np.where(numbers < len(known.p), numbers, 0)
+        return np.unique(pair_keys(own, known.numbers(np.array([END]))[0]), return_inverse=True)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                pairs, _ = block_keys(unpack(row["tokens"]).astype(np.int64))
+                for first, keys in ((0, unpack_sorted(row["rare"])), (buckets, pairs)):
+                    rows = [{"block": row["block"], "bucket": first + b, "keys": pack_sorted(keys[at])}
+                            for b, at in bucket_places(keys, buckets)]
+                    yield pa.RecordBatch.from_pylist(
+                        rows, pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary())]))
+
+    def answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
+        known, n = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        if counts.num_rows:
+            known, n = unpack_sorted(counts["keys"][0].as_py()), unpack(counts["counts"][0].as_py())
+        answers = []
+        for keys in asked["keys"].to_pylist():
+            keys = unpack_sorted(keys)
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            answers.append(pack(np.where(known[at] == keys, n[at], 0) if len(known) else np.zeros(len(keys))))
+        return pa.table({"of": asked["block"], "bucket": asked["bucket"], "counts": pa.array(answers, pa.binary())})
+
+    def add(block: pa.Table, answers: pa.Table) -> pa.Table:
+        known, row = symbols.value, block.to_pylist()[0]
+        numbers, rare = unpack(row["tokens"]).astype(np.int64), unpack_sorted(row["rare"])
+        pairs, pair_of = block_keys(numbers)
+        found = dict(zip(answers["bucket"].to_pylist(), answers["counts"].to_pylist(), strict=True))
+        rare_counts, pair_counts = np.zeros(len(rare), np.uint64), np.zeros(len(pairs), np.uint64)
+        for first, keys, counts in ((0, rare, rare_counts), (buckets, pairs, pair_counts)):
+            for b, at in bucket_places(keys, buckets):
+                counts[at] = unpack(found[first + b])
+        seen = np.concatenate([known.counts, rare_counts.astype(np.int64)])
+        base = np.log10((seen + 0.1) / (tokens + 0.1 * (types + 1)))
+        # A rare word's part of the probability of all rare words.
+        part = np.concatenate([np.zeros(len(known.p)), np.log10(known.rare_probabilities(rare_counts) / known.p[0])])
+        starts = unpack_sorted(row["bounds"]).astype(np.int64)
+        full = np.log10(known.pair_probabilities(pairs, pair_counts))[pair_of] + part[numbers]
+        return pa.table({
+            "doc_id": pa.array(row["ids"], pa.int64()), "n_tokens": np.diff(starts),
+            "n_known": np.add.reduceat((seen > 0)[numbers].astype(np.int64), starts[:-1]),
+            "base_score": np.add.reduceat(base[numbers], starts[:-1]), "score": np.add.reduceat(full, starts[:-1])})
+
+    blocks = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        number, "block long, ids array<long>, bounds binary, rare binary, tokens binary"), "numbered-texts")
+    asked = blocks.select("block", "rare", "tokens").mapInArrow(ask, "block long, bucket long, keys binary")
+    answers = (asked.groupBy("bucket").cogroup(model.counts.select("bucket", "keys", "counts").groupBy("bucket"))
+               .applyInArrow(answer, "of long, bucket long, counts binary"))
+    return (blocks.groupBy("block").cogroup(answers.groupBy("of")).applyInArrow(
+        add, "doc_id long, n_tokens long, n_known long, base_score double, score double"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -32,6 +33,10 @@ VOCABULARY = {"en": "the of and river stone house green walk morning light winte
               "de": "der und das Fluß Stein Häuser grün gehen Morgen Licht Papier über".split()}
 
 
+def ascii_lower(text):
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text)
+
+
 def made_up_rows():
     """Made-up texts with near and exact copies, odd white space, nulls and a long text."""
     rng = random.Random(3)
@@ -91,7 +96,7 @@ def test_exact_duplicates_compare_every_block(spark, monkeypatch):
 def test_near_duplicates(docs, size):
     sets = {}
     for k, text, *_ in made_up_rows():
-        words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")]
+        words = WORD.findall(ascii_lower(text or ""))
         runs = set(zip(*(words[i:] for i in range(size))))
         sets[k] = runs or ({tuple(words)} if words else set())
     component = {k: k for k in sets}
@@ -190,21 +195,73 @@ def test_toxicity_on_held_out_texts(spark):
     assert set(model.thresholds) == {"en"}
 
 
-def test_backoff_model_is_normalised_and_beats_single_words(docs):
-    model = backoff_model.fit(docs)
-    words = {r.word: r for r in model.words.collect()}
-    assert sum(r.p for r in words.values()) + model.unknown == pytest.approx(1)
-    followers = defaultdict(dict)
-    for r in model.pairs.collect():
-        followers[r.context][r.word] = r.p
-    for context, seen in followers.items():
-        rest = 1 - sum(words[w].p for w in seen)
-        assert sum(seen.values()) + words[context].weight * rest == pytest.approx(1)
-    rows = by_id(backoff_model.score(docs, model).collect())
-    assert rows[300].n_tokens == 1 and rows[304].n_tokens == 2
+def plain_backoff_model(texts, rare_below):
+    """A function giving the probability of a word after another, and all words that were seen."""
+    tokens = [[None, *WORD.findall(ascii_lower(t)), None] for t in texts]
+    words = Counter(w for t in tokens for w in t[1:])
+    total = sum(words.values())
+
+    def kept(counts):
+        having = Counter(counts.values())
+        rest = 6 * having[6] / max(having[1], 1)
+
+        def share(n):
+            if n > 5:
+                return 1
+            value = ((n + 1) * having[n + 1] / (n * having[n]) - rest) / (1 - rest) if rest < 1 else 1
+            return value if 0 < value < 1 else 1 - 0.5 / n
+        return {k: share(n) * n for k, n in counts.items()}
+
+    own = {w: n / total for w, n in kept(words).items()}
+    unknown = 1 - sum(own.values())
+    symbol = {w: w if n >= rare_below * total else "RARE WORD" for w, n in words.items()}
+    of_symbol = Counter({"RARE WORD": unknown})
+    for w, p in own.items():
+        of_symbol[symbol[w]] += p
+    pairs = Counter((symbol[a], symbol[b]) for t in tokens for a, b in zip(t, t[1:]))
+    counts, contexts = kept(pairs), Counter()
+    for (a, _), n in pairs.items():
+        contexts[a] += n
+
+    def probability(context, word):
+        a, b = symbol.get(context, "RARE WORD"), symbol.get(word, "RARE WORD")
+        part = own.get(word, unknown) / of_symbol[b]
+        followers = [y for x, y in counts if x == a]
+        seen = sum(counts[a, y] for y in followers)
+        size = contexts[a] if seen < contexts[a] else contexts[a] + 1
+        if not followers:
+            return of_symbol[b] * part
+        if (a, b) in counts:
+            return counts[a, b] / size * part
+        return (1 - seen / size) / (1 - sum(of_symbol[y] for y in followers)) * of_symbol[b] * part
+    return probability, list(words)
+
+
+@pytest.mark.parametrize("rare_below", [2.0 ** -20, 0.002])
+def test_backoff_model_equals_a_plain_one(docs, rare_below):
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    learned = docs.where("doc_id % 4 > 0 AND doc_id <> 305")
+    probability, words = plain_backoff_model([t for k, t in texts.items() if k % 4 and k != 305], rare_below)
+    for context in [None, "of", words[-1], "never seen"]:
+        assert sum(probability(context, w) for w in [*words, "unknown"]) == pytest.approx(1)
+    rows = by_id(backoff_model.score(docs, backoff_model.fit(learned, rare_below)).collect())
+    assert rows.keys() == texts.keys()
+    for k, text in texts.items():
+        if k != 305:
+            tokens = [None, *WORD.findall(ascii_lower(text)), None]
+            assert rows[k].n_tokens == len(tokens) - 1
+            assert rows[k].n_known == sum(w in set(words) for w in tokens[1:])
+            assert rows[k].score == pytest.approx(sum(math.log10(probability(*p)) for p in zip(tokens, tokens[1:])))
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
+def test_backoff_model_without_texts(docs):
+    nothing = backoff_model.fit(docs.limit(0))
+    assert backoff_model.score(docs.limit(0), nothing).count() == 0
+    rows = by_id(backoff_model.score(docs, nothing).collect())
+    assert all(r.n_known == 0 and r.base_score == 0 and math.isfinite(r.score) for r in rows.values())
+
+
 def test_archive_round_trip(spark):
     # Made-up pages; one URL is captured often, one payload repeats.
     page = "<p>Grüße</p>" * 20
