@@ -37,6 +37,9 @@ MAGIC = b"TOKENS01"
 #: Layout of the header and of the footer.
 HEADER, FOOTER = "<8sQB", "<Q8s"
 
+#: Bytes of text that are encoded together; pieces that repeat among them are looked up once.
+ENCODED_BYTES = 4 << 20
+
 #: Bytes that a reader takes from a shard at once.
 READ_BYTES = 8 << 20
 
@@ -93,7 +96,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, width:
         doc_ids, offsets, counts, place = [], [], [], struct.calcsize(HEADER)
         with system.open_output_stream(f"{path}/{name}") as out:
             out.write(struct.pack(HEADER, MAGIC, xxhash.xxh3_64_intdigest(dictionary), width))
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, limit=ENCODED_BYTES):
                 ids, bounds = encoder.encode(batch.column("text"), end_id)
                 ids = ids.astype(f"<u{width}")
                 frames = [compressor.compress(ids[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])]
