@@ -5,13 +5,10 @@ shared among the words that never followed a context, in proportion to their own
 probability.  Backoff weights are exact, so the probabilities of all words and of
 one unknown word add up to one after every context.
 
-Words that make up less than a given share of all tokens are rare.  In pairs, all
-rare words and the unknown word count as one symbol, whose probability they then
-divide by their own counts.  As only so many words can have that share or more,
-the other symbols have small numbers, and what is known of each fits in every
-task, however long the texts.  The counts of rare words and of pairs grow with the
-texts; they are kept in tables of sorted arrays, one row for each bucket of keys.
-To score texts, each block of them asks the buckets for the counts of its keys.
+Every word and every pair of words has its own count, however rare it is.  The
+counts are kept in tables of sorted arrays, one row for each range of keys, so no
+task needs to know all of them.  Texts are worked on in blocks, and each block asks
+the ranges for what is known of its own words and pairs.
 
 Words are lower-cased runs without white space; each text ends with one end
 token and begins after one.  Null texts count as empty.  Every row is scored by
@@ -20,13 +17,13 @@ itself, also where rows repeat an id.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,95 +35,131 @@ END = np.uint64(1)
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 
-#: Words with less than this share of all tokens are rare.
-RARE_BELOW = 2.0 ** -20
-
-#: Bits of a symbol's number in the key of a pair; 1 / RARE_BELOW + 1 numbers fit.
-SYMBOL_BITS = 21
-
 #: Bytes of text whose words and pairs are counted together before they are shuffled.
 COUNTED_BYTES = 16 << 20
 
-COUNTS = "bucket long, keys binary, counts binary, entries long, total long, having array<long>"
+BLOCKS = "block long, ids array<long>, bounds binary, words binary, tokens binary"
+COUNTS = "bucket long, block long, keys binary, counts binary, entries long, total long, having array<long>"
+CONTEXTS = "bucket long, keys binary, free binary, covered binary"
+WORDS = "bucket long, keys binary, counts binary, sizes binary, weights binary"
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers, all their first bytes first."""
-    octets = np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8)
+    """Compress numbers of 64 bits, all their first bytes first."""
+    octets = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)
     return zstandard.compress(octets.T.tobytes(), 1)
 
 
-def unpack(data: bytes) -> np.ndarray:
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
     octets = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(octets.T).view(np.uint64).ravel()
+    return np.ascontiguousarray(octets.T).view(kind).ravel()
 
 
 def pack_sorted(keys: np.ndarray) -> bytes:
-    return pack(np.diff(keys, prepend=np.uint64(0)))
+    return pack(np.diff(keys, prepend=keys.dtype.type(0)))
 
 
 def unpack_sorted(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack(data), dtype=np.uint64)
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
 def tokenized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of all texts as codes, the hash that each code stands for, and the texts' bounds."""
+    """The hashes of all words, ascending, every token's place among them, and the texts' bounds."""
     words = split_words(texts)
     size = len(words.vocabulary)
-    hashes = np.append(replace(words, codes=np.arange(size)).hashes(), END)
-    return (np.insert(words.codes.astype(np.int64), words.bounds[1:], size), hashes,
+    hashes, places = np.unique(np.append(replace(words, codes=np.arange(size)).hashes(), END), return_inverse=True)
+    return (hashes, places[np.insert(words.codes.astype(np.int64), words.bounds[1:], size)],
             words.bounds + np.arange(len(texts) + 1))
 
 
-def pair_keys(symbols: np.ndarray, end: int) -> np.ndarray:
-    """The key of every token's symbol with the one before it."""
-    before = np.concatenate([[end], symbols[:-1]])
-    return (before << SYMBOL_BITS | symbols).astype(np.uint64)
+def numbered(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` (doc_id, text) in blocks: their words, and every token as a place among these."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        for k, batch in enumerate(text_slices(batches, limit=COUNTED_BYTES)):
+            words, tokens, bounds = tokenized(batch.column("text"))
+            yield pa.record_batch([
+                pa.array([part << 32 | k], pa.int64()), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                pa.array([pack_sorted(bounds)], pa.binary()), pa.array([pack_sorted(words)], pa.binary()),
+                pa.array([pack(tokens)], pa.binary())], ["block", "ids", "bounds", "words", "tokens"])
 
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, BLOCKS), "numbered-texts")
 
-def bucket_places(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Every bucket that has keys, with their places in ascending order."""
-    bucket = (mixed(keys) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    for b in np.flatnonzero(np.diff(bounds)):
-        yield int(b), order[bounds[b]:bounds[b + 1]]
 
+@dataclass
+class Pairs:
+    """The distinct pairs of a block, by ascending key; ``context`` and ``word`` are places among its words."""
 
-def counted(docs: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
-            buckets: int, first: int, label: str) -> DataFrame:
-    """Add up the counts of keys, which ``keys_of`` takes from texts, in buckets numbered from ``first``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=COUNTED_BYTES):
-            keys, counts = keys_of(batch.column("text"))
-            rows = [{"bucket": first + b, "keys": pack_sorted(keys[at]), "counts": pack(counts[at])}
-                    for b, at in bucket_places(keys, buckets)]
-            yield pa.RecordBatch.from_pylist(
-                rows, pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+    keys: np.ndarray
+    context: np.ndarray
+    word: np.ndarray
+    counts: np.ndarray
+    of_token: np.ndarray
 
-    def add(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([unpack_sorted(k) for k in rows["keys"].to_pylist()])
-        counts = np.concatenate([unpack(c) for c in rows["counts"].to_pylist()])
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        starts = np.flatnonzero(np.diff(keys, prepend=keys[0] + np.uint64(1)))
-        keys, counts = keys[starts], np.add.reduceat(counts, starts)
-        having = np.bincount(np.minimum(counts, DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
-        return pa.table({
-            "bucket": pa.array([rows["bucket"][0].as_py()], pa.int64()), "keys": pa.array([pack_sorted(keys)], pa.binary()),
-            "counts": pa.array([pack(counts)], pa.binary()), "entries": pa.array([len(keys)], pa.int64()),
-            "total": pa.array([int(counts.sum())], pa.int64()),
-            "having": pa.array([having[1:DISCOUNTED + 2].tolist()], pa.list_(pa.int64()))})
 
-    parts = docs.select("text").mapInArrow(count, "bucket long, keys binary, counts binary")
-    return stored(parts.groupBy("bucket").applyInArrow(add, COUNTS), label)
+def token_pairs(words: np.ndarray, tokens: np.ndarray) -> Pairs:
+    """Every token with the one before it; the first comes after an end token."""
+    before = np.concatenate([np.searchsorted(words, [END]), tokens[:-1]])
+    codes, of_token, counts = np.unique(before * len(words) + tokens, return_inverse=True, return_counts=True)
+    context, word = np.divmod(codes, len(words))
+    keys = mixed(mixed(words)[context] + words[word])
+    order = np.argsort(keys)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return Pairs(keys[order], context[order], word[order], counts[order], place[of_token])
 
 
-def kept_shares(counts: DataFrame) -> tuple[np.ndarray, int, int]:
-    """The Good-Turing share that is kept of each count (the last is for all higher ones), tokens and entries."""
-    row = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in
-                       ("total", "entries", *(F.col("having")[k] for k in range(DISCOUNTED + 1))))).first()
-    tokens, entries, *having = row
+def key_ranges(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
+    """Every bucket that has some of the ascending ``keys``, and where; buckets are equal ranges of keys."""
+    edges = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
+    bounds = np.append(np.searchsorted(keys, edges), len(keys))
+    for b in np.flatnonzero(np.diff(bounds)):
+        yield int(b), slice(bounds[b], bounds[b + 1])
+
+
+def block_keys(blocks: DataFrame, buckets: int) -> DataFrame:
+    """The words (in the first ``buckets``) and pairs (in as many more) of every block, with their counts in it."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, tokens in zip(*(batch.column(c).to_pylist() for c in ("block", "words", "tokens")), strict=True):
+                words, tokens = unpack_sorted(words), unpack(tokens)
+                pairs = token_pairs(words, tokens)
+                for first, keys, counts in ((0, words, np.bincount(tokens, minlength=len(words))),
+                                            (buckets, pairs.keys, pairs.counts)):
+                    rows = [(block, first + b, pack_sorted(keys[at]), pack(counts[at])) for b, at in key_ranges(keys, buckets)]
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(
+                        zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["block", "bucket", "keys", "counts"])
+
+    return blocks.select("block", "words", "tokens").mapInArrow(ask, "block long, bucket long, keys binary, counts binary")
+
+
+def added_up(keys: DataFrame) -> DataFrame:
+    """The counts of each bucket's keys in all blocks: one row without a block, and for each block those of its keys."""
+    def add(rows: pa.Table) -> pa.Table:
+        parts = [unpack_sorted(k) for k in rows["keys"].to_pylist()]
+        keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+        counts = np.zeros(len(keys), np.int64)
+        np.add.at(counts, place, np.concatenate([unpack(c) for c in rows["counts"].to_pylist()]))
+        having = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+        answers = np.split(counts[place], np.cumsum([len(p) for p in parts])[:-1])
+        n = len(parts)
+        return pa.table({
+            "bucket": pa.array([rows["bucket"][0].as_py()] * (n + 1), pa.int64()),
+            "block": pa.array([None, *rows["block"].to_pylist()], pa.int64()),
+            "keys": pa.array([pack_sorted(keys), *[None] * n], pa.binary()),
+            "counts": pa.array([pack(counts), *(pack(a) for a in answers)], pa.binary()),
+            "entries": pa.array([len(keys), *[None] * n], pa.int64()),
+            "total": pa.array([int(counts.sum()), *[None] * n], pa.int64()),
+            "having": pa.array([having[1:DISCOUNTED + 2].tolist(), *[None] * n], pa.list_(pa.int64()))})
+
+    return stored(keys.groupBy("bucket").applyInArrow(add, COUNTS), "counts")
+
+
+def kept_shares(counts: DataFrame) -> tuple[np.ndarray, int, int, float]:
+    """The Good-Turing share that is kept of each count (the last is for all higher ones), the sum of all
+    counts, how many there are, and how much is taken off them."""
+    total, entries, *having = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (
+        "total", "entries", *(F.col("having")[k] for k in range(DISCOUNTED + 1))))).first()
     rest = (DISCOUNTED + 1) * having[DISCOUNTED] / max(having[0], 1)
     shares = np.ones(DISCOUNTED + 2)
     for n in range(1, DISCOUNTED + 1):
@@ -134,137 +167,99 @@ def kept_shares(counts: DataFrame) -> tuple[np.ndarray, int, int]:
         kept = (ratio - rest) / (1 - rest) if rest < 1 else 1.0
         # Sparse counts can give estimates outside of (0, 1); half a count is then taken off.
         shares[n] = kept if 0 < kept < 1 else 1 - 0.5 / n
-    return shares, tokens, entries
+    return shares, total, entries, sum(n * (1 - shares[n]) * having[n - 1] for n in range(1, DISCOUNTED + 1))
 
 
-def discounted(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    return shares[np.minimum(counts, DISCOUNTED + 1).astype(np.int64)] * counts
+def kept_share(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    return shares[np.minimum(counts, DISCOUNTED + 1)]
 
 
 @dataclass
-class Symbols:
-    """What every task knows: arrays by a symbol's number; 0 stands for all rare words.
+class Rates:
+    """How counts become probabilities: a word's discounted count times ``scale``; the unknown word has ``unknown``."""
 
-    ``hashes`` (ascending, from number 1 on), ``counts`` and probabilities ``p`` of the words; ``totals``
-    and backoff ``weights`` of the words as contexts.  Of rare words, a count n has the
-    probability ``word_scale`` times the discounted n, and the unknown word has ``unknown``.
-    """
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    p: np.ndarray
     word_shares: np.ndarray
-    word_scale: float
+    pair_shares: np.ndarray
+    scale: float
     unknown: float
-    totals: np.ndarray | None = None
-    weights: np.ndarray | None = None
-    pair_shares: np.ndarray | None = None
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of every word's symbol."""
-        if len(self.hashes) == 0:
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at + 1, 0)
 
-    def pair_probabilities(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """A seen pair's discounted share of its context, or else the context's weight times the word's own."""
-        context, word = (keys >> np.uint64(SYMBOL_BITS)).astype(np.int64), keys.astype(np.int64) & (1 << SYMBOL_BITS) - 1
-        return np.where(counts > 0, discounted(counts, self.pair_shares) / self.totals[context],
-                        self.weights[context] * self.p[word])
-
-    def rare_probabilities(self, counts: np.ndarray) -> np.ndarray:
-        """Of rare words by their counts; 0 is the unknown word's."""
-        return np.where(counts > 0, discounted(counts, self.word_shares) * self.word_scale, self.unknown)
+    def words(self, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts > 0, kept_share(counts, self.word_shares) * counts * self.scale, self.unknown)
 
 
 @dataclass
 class BackoffModel:
-    """``counts`` has a row for each bucket of words (the first ``buckets``) and of pairs (as many again)."""
+    """``words`` and ``pairs`` have a row for each of ``buckets`` ranges of keys; those of pairs are numbered on.
+
+    As a context, a word has a size, which the discounted counts of its pairs are divided by, and a weight,
+    which the probabilities of all other words are multiplied by.
+    """
 
-    counts: DataFrame
+    words: DataFrame
+    pairs: DataFrame
     buckets: int
-    symbols: Broadcast
+    rates: Rates
     tokens: int
     types: int
 
 
-def frequent_words(words: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, ascending, and counts of the words with ``least`` or more; that bounds how many there are."""
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, counts in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                keys, counts = unpack_sorted(keys), unpack(counts)
-                often = counts >= least
-                yield pa.record_batch([keys[often].view(np.int64), counts[often].view(np.int64)], ["word", "n"])
-
-    found = words.select("keys", "counts").mapInArrow(choose, "word long, n long").toArrow()
-    hashes = found["word"].to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], found["n"].to_numpy()[order].astype(np.int64)
-
-
-def context_sums(pairs: DataFrame, symbols: Broadcast) -> np.ndarray:
-    """By context: its count, its discounted count, and the probability of all words seen after it."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = symbols.value
-        sums = np.zeros((3, len(known.p)))
-        for batch in batches:
-            for keys, counts in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                keys, counts = unpack_sorted(keys).astype(np.int64), unpack(counts)
-                context, word = keys >> SYMBOL_BITS, keys & (1 << SYMBOL_BITS) - 1
-                for k, values in enumerate((counts, discounted(counts, known.pair_shares), known.p[word])):
-                    sums[k] += np.bincount(context, values, len(known.p))
-        seen = np.flatnonzero(sums[0])
-        yield pa.record_batch([seen, *sums[:, seen]], ["context", "total", "kept", "covered"])
-
-    names = ["total", "kept", "covered"]
-    found = (pairs.select("keys", "counts").mapInArrow(add, "context long, total double, kept double, covered double")
-             .groupBy("context").agg(*(F.sum(n).alias(n) for n in names)).toArrow())
-    sums = np.zeros((3, len(symbols.value.p)))
-    sums[:, found["context"].to_numpy().astype(np.int64)] = [found[n].to_numpy() for n in names]
-    return sums
-
-
-def fit(docs: DataFrame, rare_below: float = RARE_BELOW) -> BackoffModel:
-    """Learn from the texts of ``docs``; ``rare_below`` is 2 ** -20 or more."""
-    if rare_below < RARE_BELOW:
-        raise ValueError(f"rare_below must be {RARE_BELOW} or more")
-    spark = docs.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        codes, hashes, _ = tokenized(texts)
-        order = np.argsort(hashes)
-        return hashes[order], np.bincount(codes, minlength=len(hashes))[order]
-
-    words = counted(docs, word_counts, buckets, 0, "word-counts")
-    shares, tokens, types = kept_shares(words)
-    hashes, counts = frequent_words(words, rare_below * tokens)
-    having = words.agg(*(F.coalesce(F.sum(F.col("having")[k]), F.lit(0)) for k in range(DISCOUNTED))).first()
-    freed = sum(n * (1 - shares[n]) * having[n - 1] for n in range(1, DISCOUNTED + 1))
+def in_order(answers: pa.Table, column: str, buckets: range, kind: type = np.int64) -> np.ndarray:
+    """What a block's keys in ``buckets`` were answered, in order of the keys."""
+    found = sorted((b, a) for b, a in zip(answers["bucket"].to_pylist(), answers[column].to_pylist(), strict=True)
+                   if b in buckets)
+    return np.concatenate([unpack(a, kind) for _, a in found])
+
+
+def context_words(blocks: DataFrame, counts: DataFrame, buckets: int, rates: Rates) -> DataFrame:
+    """The words with their counts, and their sizes and weights as contexts.
+
+    What is taken off a context's pairs, and the probability of all words seen after it, are added up token by
+    token: each token has its part in its pair, so that pairs needn't be gathered by context.
+    """
+    def share(block: pa.Table, answers: pa.Table) -> pa.Table:
+        words, tokens = unpack_sorted(block["words"][0].as_py()), unpack(block["tokens"][0].as_py())
+        pairs = token_pairs(words, tokens)
+        own = rates.words(in_order(answers, "counts", range(buckets)))
+        seen = in_order(answers, "counts", range(buckets, 2 * buckets))
+        free = np.bincount(pairs.context, pairs.counts * (1 - kept_share(seen, rates.pair_shares)), len(words))
+        covered = np.bincount(pairs.context, pairs.counts / seen * own[pairs.word], len(words))
+        rows = [(b, pack_sorted(words[at]), pack(free[at]), pack(covered[at])) for b, at in key_ranges(words, buckets)]
+        return pa.table([pa.array(c, t) for c, t in zip(
+            zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["bucket", "keys", "free", "covered"])
+
+    def weigh(words: pa.Table, parts: pa.Table) -> pa.Table:
+        keys, counts = unpack_sorted(words["keys"][0].as_py()), unpack(words["counts"][0].as_py())
+        free, covered = np.zeros(len(keys)), np.zeros(len(keys))
+        for row in parts.to_pylist():
+            at = np.searchsorted(keys, unpack_sorted(row["keys"]))
+            free[at] += unpack(row["free"], float)
+            covered[at] += unpack(row["covered"], float)
+        # Where no count was low, one more is taken for the words that are left.
+        sizes = np.where(free > 0, counts, counts + 1)
+        weights = np.where(free > 0, free, 1) / sizes / np.maximum(1 - covered, rates.unknown)
+        return pa.table({"bucket": words["bucket"], "keys": words["keys"], "counts": words["counts"],
+                         "sizes": pa.array([pack(sizes)], pa.binary()), "weights": pa.array([pack(weights)], pa.binary())})
+
+    answers = counts.where("block IS NOT NULL").select(F.col("block").alias("of"), "bucket", "counts")
+    parts = (blocks.select("block", "words", "tokens").groupBy("block").cogroup(answers.groupBy("of"))
+             .applyInArrow(share, CONTEXTS))
+    words = counts.where(f"block IS NULL AND bucket < {buckets}").select("bucket", "keys", "counts")
+    return stored(words.groupBy("bucket").cogroup(parts.groupBy("bucket")).applyInArrow(weigh, WORDS), "context-words")
+
+
+def fit(docs: DataFrame) -> BackoffModel:
+    """Learn from the texts of ``docs``."""
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = numbered(docs.select(F.lit(None).alias("doc_id"), "text"))
+    counts = added_up(block_keys(blocks, buckets))
+    sums = counts.where("block IS NULL")
+    shares, tokens, types, freed = kept_shares(sums.where(F.col("bucket") < buckets))
+    pairs = sums.where(F.col("bucket") >= buckets)
     # Without words of low counts nothing is freed; then one token more is taken for the unknown word.
-    size = tokens if freed > 0 else tokens + 1
-    scale, unknown = 1 / max(size, 1), (freed or 1) / max(size, 1)
-    p = discounted(counts, shares) * scale
-    symbols = Symbols(hashes, np.append(0, counts), np.append(max(1 - p.sum(), unknown), p), shares, scale, unknown)
-    known = spark.sparkContext.broadcast(symbols)
-
-    def pair_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        codes, hashes, _ = tokenized(texts)
-        numbers = known.value.numbers(hashes)
-        return np.unique(pair_keys(numbers[codes], numbers[-1]), return_counts=True)
-
-    pairs = counted(docs, pair_counts, buckets, buckets, "pair-counts")
-    symbols.pair_shares = kept_shares(pairs)[0]
-    total, kept, covered = context_sums(pairs, spark.sparkContext.broadcast(symbols))
-    left, free = 1 - covered, total - kept
-    # After a context that all symbols have followed, nothing is left to back off to; where no count was
-    # low, one more is taken for what is left.
-    symbols.totals = np.where(total == 0, 1, np.where(left < 1e-12, kept, np.where(free > 0, total, total + 1)))
-    symbols.weights = np.where((total == 0) | (left < 1e-12), 1,
-                               np.where(free > 0, free, 1) / symbols.totals / np.maximum(left, 1e-12))
-    return BackoffModel(words.unionByName(pairs), buckets, spark.sparkContext.broadcast(symbols), tokens, types)
+    size = max(tokens if freed > 0 else tokens + 1, 1)
+    rates = Rates(shares, kept_shares(pairs)[0], 1 / size, (freed or 1) / size)
+    return BackoffModel(context_words(blocks, counts, buckets, rates), pairs.select("bucket", "keys", "counts"),
+                        buckets, rates, tokens, types)
 
 
 def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
@@ -272,71 +267,48 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
 
     The base score is that of single words with a tenth added to each count.
     """
-    symbols, buckets, tokens, types = model.symbols, model.buckets, model.tokens, model.types
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's tokens: symbols' numbers, and beyond those the places of its rare words."""
-        part = TaskContext.get().partitionId()
-        for k, batch in enumerate(text_slices(batches, limit=COUNTED_BYTES)):
-            codes, hashes, bounds = tokenized(batch.column("text"))
-            numbers = symbols.value.numbers(hashes)
-            rare, at = np.unique(hashes[numbers == 0], return_inverse=True)
-            numbers[numbers == 0] = len(symbols.value.p) + at
-            yield pa.record_batch([
-                pa.array([part << 32 | k], pa.int64()), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                pa.array([pack_sorted(bounds.astype(np.uint64))], pa.binary()), pa.array([pack_sorted(rare)], pa.binary()),
-                pa.array([pack(numbers[codes])], pa.binary())], ["block", "ids", "bounds", "rare", "tokens"])
-
-    def block_keys(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = symbols.value
-        own = np.where(numbers < len(known.p), numbers, 0)
-        return np.unique(pair_keys(own, known.numbers(np.array([END]))[0]), return_inverse=True)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                pairs, _ = block_keys(unpack(row["tokens"]).astype(np.int64))
-                for first, keys in ((0, unpack_sorted(row["rare"])), (buckets, pairs)):
-                    rows = [{"block": row["block"], "bucket": first + b, "keys": pack_sorted(keys[at])}
-                            for b, at in bucket_places(keys, buckets)]
-                    yield pa.RecordBatch.from_pylist(
-                        rows, pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary())]))
-
-    def answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
-        known, n = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-        if counts.num_rows:
-            known, n = unpack_sorted(counts["keys"][0].as_py()), unpack(counts["counts"][0].as_py())
-        answers = []
-        for keys in asked["keys"].to_pylist():
-            keys = unpack_sorted(keys)
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            answers.append(pack(np.where(known[at] == keys, n[at], 0) if len(known) else np.zeros(len(keys))))
-        return pa.table({"of": asked["block"], "bucket": asked["bucket"], "counts": pa.array(answers, pa.binary())})
+    buckets, rates, tokens_learned, types = model.buckets, model.rates, model.tokens, model.types
+    # What is asked about words, and what holds of those that the model doesn't know; of pairs, only the count is.
+    unseen = {"counts": np.int64(0), "sizes": np.int64(1), "weights": np.float64(1)}
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        bucket = (asked if asked.num_rows else known)["bucket"][0].as_py()
+        row = known.to_pylist()[0] if known.num_rows else None
+        keys = unpack_sorted(row["keys"]) if row else np.zeros(0, np.uint64)
+        places = []
+        for wanted in asked["keys"].to_pylist():
+            wanted = unpack_sorted(wanted)
+            at = np.searchsorted(keys, wanted)
+            # The place after the last one has what holds of unknown keys.
+            places.append(np.where(np.append(keys, ~wanted[-1])[at] == wanted, at, len(keys)))
+        answers = {}
+        for name, default in unseen.items():
+            if name == "counts" or bucket < buckets:
+                values = np.append(unpack(row[name], default.dtype) if row else np.zeros(0, default.dtype), default)
+                answers[name] = pa.array([pack(values[at]) for at in places], pa.binary())
+            else:
+                answers[name] = pa.nulls(len(places), pa.binary())
+        return pa.table({"of": asked["block"], "bucket": asked["bucket"]} | answers)
 
     def add(block: pa.Table, answers: pa.Table) -> pa.Table:
-        known, row = symbols.value, block.to_pylist()[0]
-        numbers, rare = unpack(row["tokens"]).astype(np.int64), unpack_sorted(row["rare"])
-        pairs, pair_of = block_keys(numbers)
-        found = dict(zip(answers["bucket"].to_pylist(), answers["counts"].to_pylist(), strict=True))
-        rare_counts, pair_counts = np.zeros(len(rare), np.uint64), np.zeros(len(pairs), np.uint64)
-        for first, keys, counts in ((0, rare, rare_counts), (buckets, pairs, pair_counts)):
-            for b, at in bucket_places(keys, buckets):
-                counts[at] = unpack(found[first + b])
-        seen = np.concatenate([known.counts, rare_counts.astype(np.int64)])
-        base = np.log10((seen + 0.1) / (tokens + 0.1 * (types + 1)))
-        # A rare word's part of the probability of all rare words.
-        part = np.concatenate([np.zeros(len(known.p)), np.log10(known.rare_probabilities(rare_counts) / known.p[0])])
-        starts = unpack_sorted(row["bounds"]).astype(np.int64)
-        full = np.log10(known.pair_probabilities(pairs, pair_counts))[pair_of] + part[numbers]
+        row = block.to_pylist()[0]
+        words, tokens = unpack_sorted(row["words"]), unpack(row["tokens"])
+        starts = unpack_sorted(row["bounds"])[:-1].astype(np.int64)
+        pairs = token_pairs(words, tokens)
+        counts, sizes, weights = (in_order(answers, c, range(buckets), d.dtype) for c, d in unseen.items())
+        seen = in_order(answers, "counts", range(buckets, 2 * buckets))
+        p = np.where(seen > 0, kept_share(seen, rates.pair_shares) * seen / sizes[pairs.context],
+                     weights[pairs.context] * rates.words(counts)[pairs.word])
+        base = np.log10((counts + 0.1) / (tokens_learned + 0.1 * (types + 1)))
         return pa.table({
-            "doc_id": pa.array(row["ids"], pa.int64()), "n_tokens": np.diff(starts),
-            "n_known": np.add.reduceat((seen > 0)[numbers].astype(np.int64), starts[:-1]),
-            "base_score": np.add.reduceat(base[numbers], starts[:-1]), "score": np.add.reduceat(full, starts[:-1])})
-
-    blocks = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        number, "block long, ids array<long>, bounds binary, rare binary, tokens binary"), "numbered-texts")
-    asked = blocks.select("block", "rare", "tokens").mapInArrow(ask, "block long, bucket long, keys binary")
-    answers = (asked.groupBy("bucket").cogroup(model.counts.select("bucket", "keys", "counts").groupBy("bucket"))
-               .applyInArrow(answer, "of long, bucket long, counts binary"))
+            "doc_id": pa.array(row["ids"], pa.int64()), "n_tokens": np.diff(starts, append=len(tokens)),
+            "n_known": np.add.reduceat((counts > 0)[tokens].astype(np.int64), starts),
+            "base_score": np.add.reduceat(base[tokens], starts),
+            "score": np.add.reduceat(np.log10(p)[pairs.of_token], starts)})
+
+    blocks = numbered(docs)
+    known = model.words.unionByName(model.pairs, allowMissingColumns=True)
+    answers = (block_keys(blocks, buckets).drop("counts").groupBy("bucket").cogroup(known.groupBy("bucket"))
+               .applyInArrow(answer, "of long, bucket long, counts binary, sizes binary, weights binary"))
     return (blocks.groupBy("block").cogroup(answers.groupBy("of")).applyInArrow(
         add, "doc_id long, n_tokens long, n_known long, base_score double, score double"))

@@ -195,7 +195,7 @@ def test_toxicity_on_held_out_texts(spark):
     assert set(model.thresholds) == {"en"}
 
 
-def plain_backoff_model(texts, rare_below):
+def plain_backoff_model(texts):
     """A function giving the probability of a word after another, and all words that were seen."""
     tokens = [[None, *WORD.findall(ascii_lower(t)), None] for t in texts]
     words = Counter(w for t in tokens for w in t[1:])
@@ -214,37 +214,32 @@ def plain_backoff_model(texts, rare_below):
 
     own = {w: n / total for w, n in kept(words).items()}
     unknown = 1 - sum(own.values())
-    symbol = {w: w if n >= rare_below * total else "RARE WORD" for w, n in words.items()}
-    of_symbol = Counter({"RARE WORD": unknown})
-    for w, p in own.items():
-        of_symbol[symbol[w]] += p
-    pairs = Counter((symbol[a], symbol[b]) for t in tokens for a, b in zip(t, t[1:]))
-    counts, contexts = kept(pairs), Counter()
-    for (a, _), n in pairs.items():
+    pairs = Counter(p for t in tokens for p in zip(t, t[1:]))
+    counts, contexts, followers = kept(pairs), Counter(), defaultdict(list)
+    for (a, b), n in pairs.items():
         contexts[a] += n
+        followers[a].append(b)
 
     def probability(context, word):
-        a, b = symbol.get(context, "RARE WORD"), symbol.get(word, "RARE WORD")
-        part = own.get(word, unknown) / of_symbol[b]
-        followers = [y for x, y in counts if x == a]
-        seen = sum(counts[a, y] for y in followers)
-        size = contexts[a] if seen < contexts[a] else contexts[a] + 1
-        if not followers:
-            return of_symbol[b] * part
-        if (a, b) in counts:
-            return counts[a, b] / size * part
-        return (1 - seen / size) / (1 - sum(of_symbol[y] for y in followers)) * of_symbol[b] * part
+        if context not in followers:
+            return own.get(word, unknown)
+        seen = sum(counts[context, w] for w in followers[context])
+        size = contexts[context] if seen < contexts[context] else contexts[context] + 1
+        if (context, word) in counts:
+            return counts[context, word] / size
+        return (1 - seen / size) / (1 - sum(own[w] for w in followers[context])) * own.get(word, unknown)
     return probability, list(words)
 
 
-@pytest.mark.parametrize("rare_below", [2.0 ** -20, 0.002])
-def test_backoff_model_equals_a_plain_one(docs, rare_below):
+@pytest.mark.parametrize("block", [16 << 20, 2000])
+def test_backoff_model_equals_a_plain_one(docs, monkeypatch, block):
+    monkeypatch.setattr(backoff_model, "COUNTED_BYTES", block)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     learned = docs.where("doc_id % 4 > 0 AND doc_id <> 305")
-    probability, words = plain_backoff_model([t for k, t in texts.items() if k % 4 and k != 305], rare_below)
+    probability, words = plain_backoff_model([t for k, t in texts.items() if k % 4 and k != 305])
     for context in [None, "of", words[-1], "never seen"]:
         assert sum(probability(context, w) for w in [*words, "unknown"]) == pytest.approx(1)
-    rows = by_id(backoff_model.score(docs, backoff_model.fit(learned, rare_below)).collect())
+    rows = by_id(backoff_model.score(docs, backoff_model.fit(learned)).collect())
     assert rows.keys() == texts.keys()
     for k, text in texts.items():
         if k != 305:
@@ -255,6 +250,15 @@ def test_backoff_model_equals_a_plain_one(docs, rare_below):
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
+def test_rare_words_have_pairs_of_their_own(spark):
+    # Made-up texts: "stone" always follows "rare", in a corpus of over 2 ** 21 tokens.
+    texts = ["common " * 300_000] * 8 + ["rare stone", "house"] + [f"other{k} thing{k}" for k in range(50)]
+    learned = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "rare stone"), (2, "rare house")], "doc_id long, text string")
+    rows = by_id(backoff_model.score(asked, backoff_model.fit(learned)).collect())
+    assert rows[1].score > rows[2].score + 2
+
+
 def test_backoff_model_without_texts(docs):
     nothing = backoff_model.fit(docs.limit(0))
     assert backoff_model.score(docs.limit(0), nothing).count() == 0
