@@ -17,9 +17,28 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LEAST_LANGUAGE_SCORE, JUDGED_CHARACTERS = 0.1, 200
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't among ``dropped``; rows without an id stay."""
-    return docs.select(*COLUMNS).join(dropped.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*COLUMNS)
+def keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own, ``row``, which is written with them, so that it stays the same."""
+    return stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "keyed-documents")
+
+
+def by_id(docs: DataFrame) -> DataFrame:
+    """The rows in order of doc_id, nulls last, so that of equal rows the one with the smallest id has the smallest key."""
+    # Text and place part rows that repeat an id or have none.
+    order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.col("place"))
+    placed = docs.select(*COLUMNS, F.monotonically_increasing_id().alias("place"))
+    return placed.repartitionByRange(*order).sortWithinPartitions(F.col("doc_id").asc_nulls_last(), "place")
+
+
+def texts(rows: DataFrame) -> DataFrame:
+    """Keys and texts of keyed rows, for operators that tell documents apart by doc_id."""
+    return rows.select(F.col("row").alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The keyed rows whose key isn't among the doc_id of ``dropped``."""
+    keys = dropped.select(F.col("doc_id").alias("row")).distinct().hint("merge")
+    return rows.join(keys, "row", "left_anti").select(*COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,17 +52,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return without(docs, exact_duplicates.exact_duplicates(docs).where("NOT kept"))
+    rows = keyed(by_id(docs))
+    return without(rows, exact_duplicates.exact_duplicates(texts(rows)).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return without(docs, near_duplicates.near_duplicates(docs).where("NOT kept"))
+    rows = keyed(by_id(docs))
+    return without(rows, near_duplicates.near_duplicates(texts(rows)).where("NOT kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents with passages of benchmark items."""
-    return without(docs, decontamination.find_items(docs, read_table(spark, root, "benchmark")))
+    rows = keyed(docs)
+    return without(rows, decontamination.find_items(texts(rows), read_table(spark, root, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

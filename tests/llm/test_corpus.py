@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quillstone.llm import (
     backoff_model,
     chat_format,
@@ -303,6 +304,23 @@ def test_conversations_share_initial_turns(spark):
     assert digest[1].loss_sha256 == hashlib.sha256(b"One \\ <b>").hexdigest()
 
 
+def test_pipeline_removes_rows_not_ids(spark, tmp_path):
+    # Made-up texts under repeated and missing ids.
+    one, two, three, passage = (" ".join(f"{w}{k}" for k in range(40)) for w in ("stone", "river", "paper", "bench"))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, one), (None, three), (5, passage), (5, "clean words"),
+            (None, passage), (None, "other words")]
+    docs = spark.createDataFrame([(*r, "en", "s", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def left(stage, docs):
+        return Counter((r.doc_id, r.text) for r in stage(spark, docs, str(tmp_path)).collect())
+
+    expected = Counter([(1, one), (2, two), (3, three), (5, passage), (5, "clean words"), (None, "other words")])
+    assert left(corpus_pipeline.drop_exact_duplicates, docs) == expected
+    assert left(corpus_pipeline.drop_near_duplicates, docs) == expected
+    assert left(corpus_pipeline.drop_benchmark_passages, docs) == Counter(r for r in rows if r[1] != passage)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     items = spark.createDataFrame([], "item_id long, text string")
