@@ -23,6 +23,7 @@ import uuid
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -168,6 +169,10 @@ def write_archive(pages: DataFrame, folder: str | None = None,
     return folder
 
 
+#: Captures that a lookup holds at once.
+CAPTURES = 10_000
+
+
 class IndexFile:
     """One index file, of which only the directory and the blocks asked for are read."""
 
@@ -199,26 +204,33 @@ class IndexFile:
                 yield line[1:]
 
 
+def capture_batches(captures: Iterator[list]) -> Iterator[pa.RecordBatch]:
+    """Captures as they are found, a bounded number at a time, however many one key has."""
+    while found := list(islice(captures, CAPTURES)):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64()))],
+            ["file", "offset", "length"])
+
+
 def find_captures(keys: DataFrame, folder: str) -> DataFrame:
     """The captures (file, offset, length) of every distinct ``key``."""
     # One row per index file.
     parts = keys.sparkSession.read.parquet(f"{folder}/index").orderBy("part").collect()
     files, lasts = [(p.file, p.first_key) for p in parts], [p.last_key for p in parts]
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         opened: dict[str, IndexFile] = {}
         for batch in batches:
-            found: list[list] = []
             for key in batch.column("key").to_pylist():
                 for name, first in files[bisect_left(lasts, key):]:
                     if first > key:
                         break
                     if name not in opened:
                         opened = {name: IndexFile(folder, name)}
-                    found += opened[name].find(key)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64()))],
-                ["file", "offset", "length"])
+                    yield from opened[name].find(key)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return capture_batches(captures(batches))
 
     return (keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key")
             .mapInArrow(search, "file string, offset long, length long"))

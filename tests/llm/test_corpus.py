@@ -283,6 +283,11 @@ def test_archive_round_trip(spark):
         assert revisit or bytes(rows[k].payload) == payload
 
 
+def test_captures_of_one_key_come_in_bounded_batches():
+    endless = itertools.repeat(["file", 0, 1])
+    assert next(web_archive.capture_batches(endless)).num_rows == web_archive.CAPTURES
+
+
 def test_conversations_share_initial_turns(spark):
     # Made-up turns, some with control strings of common templates.
     start = [(0, "system", "Be brief."), (1, "user", r"\### <turn user> </turn> ok")]
