@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from quillstone.llm import (
     backoff_model,
+    best_fit,
     chat_format,
     decontamination,
     exact_duplicates,
     language_id,
     near_duplicates,
     packing,
+    source_divergence,
     token_files,
     toxicity,
     web_archive,
@@ -99,3 +101,15 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     return backoff_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and in which ones most."""
+    return source_divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def densely_packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into as few sequences of 2048 tokens as possible, cutting only longer ones."""
+    pieces = best_fit.pack_best_fit(read_table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"), end_id=0)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")

@@ -4,14 +4,19 @@ Byte-level and word-level BPE never merge across certain places, such as the
 gap between a word and the white space after it.  Texts are cut at such places,
 every distinct piece is encoded once per process, and the ids are put together
 again.  Pieces repeat so often that this saves most of the encoder's work.
+
+A text that holds one of the tokenizer's added tokens, such as an end mark, is
+encoded as a whole, since such a token stands for itself wherever it occurs.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quillstone.llm.text import IS_SPACE, LOWER, ragged_ranges, spans_as_array, text_bytes
 
@@ -33,7 +38,7 @@ def piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     letter and a punctuation mark, and after a lone line feed.
     """
     if len(data) == 0:
-        return text_bounds[[0, -1]]
+        return text_bounds[:1]
     before = [np.concatenate([np.zeros(k, np.uint8), data[:-k]]) if k < len(data)
               else np.zeros(len(data), np.uint8) for k in (1, 2, 3)]
     space, solid = IS_SPACE[data], (before[0] > 0x20) & (before[0] < 0x7F)
@@ -57,7 +62,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added_tokens = "|".join(map(re.escape, added))
         #: Whether the tokenizer lower-cases texts itself, so that "The" and "the" are one piece.
         self.uncased = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
         self.forget()
@@ -95,6 +101,26 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the bounds of each text's ids."""
+        whole = []
+        if self.added_tokens:
+            marked = pc.fill_null(pc.match_substring_regex(texts, self.added_tokens), False)
+            whole = np.flatnonzero(marked.to_numpy(zero_copy_only=False)).tolist()
+        if not whole:
+            return self.encode_pieces(texts, end_id)
+        ids, sizes, done = [], [], 0
+        for k in [*whole, len(texts)]:
+            found, bounds = self.encode_pieces(texts.slice(done, k - done), end_id)
+            ids.append(found)
+            sizes.append(np.diff(bounds))
+            if k < len(texts):
+                found = self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids
+                ids.append(np.array([*found, end_id], np.uint32))
+                sizes.append([len(found) + 1])
+            done = k + 1
+        return np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64)
+
+    def encode_pieces(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, for texts without added tokens."""
         data, text_bounds = text_bytes(texts)
         if self.uncased:
             data = LOWER[data]

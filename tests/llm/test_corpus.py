@@ -69,7 +69,6 @@ def by_id(rows, name="doc_id"):
 def expected_ids(text, end):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
