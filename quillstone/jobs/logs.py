@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillstone.operators import clusters, learn, sketches
+from quillstone.operators import clusters, incidents, learn, sketches
 from quillstone.operators import logs as ops
 from quillstone.plans import log_report as report_plans
 from quillstone.plans import log_storage
 from quillstone.session import pin_utc
-from quillstone.sources.csv_files import read_csv_folder
+from quillstone.sources.csv_files import LOG_TIME_FORMAT, read_csv_folder, read_log_csv
 from quillstone.sources.tables import LOG_SCHEMA, read_logs
 
 
@@ -162,6 +162,25 @@ def log_report_from_csv(spark: SparkSession, path: str) -> DataFrame:
     return report_plans.log_report(read_csv_folder(pin_utc(spark), path, LOG_SCHEMA))
 
 
+def log_report_from_log_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The six log results over log CSV files whose stamps read ``2024-09-03 12:00:00``.
+
+    If no message holds a line break, ``multi_line=False`` lets many tasks share
+    one large file.
+    """
+    return report_plans.log_report(read_log_csv(pin_utc(spark), path, LOG_SCHEMA, LOG_TIME_FORMAT, multi_line))
+
+
+def log_error_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """ERROR lines of one template at most ten minutes apart, grouped into incidents."""
+    return incidents.error_incidents(_logs(spark, root))
+
+
+def log_sequences_before_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of message templates that come before at least one percent of the incidents."""
+    return incidents.sequences_before_incidents(_logs(spark, root))
+
+
 def write_logs_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Store the logs partitioned by month as table logs.app_logs_by_month."""
     return log_storage.write_logs_by_month(_logs(spark, root), "logs.app_logs_by_month")

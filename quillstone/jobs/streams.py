@@ -10,11 +10,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillstone.plans import merges
+from quillstone.plans import allocation_history, daily_sketches, merges
 from quillstone.session import ensure_database, pin_utc
 from quillstone.sources.exports import parse_route
 from quillstone.sources.tables import read_export_files, read_logs, stream_path
-from quillstone.streaming import export_stream, log_streams
+from quillstone.streaming import export_stream, incident_stream, log_streams, plan_stream
 
 
 def _state(spark: SparkSession, table: str, root: str) -> tuple[str, str]:
@@ -90,3 +90,32 @@ def upsert_allocations_latest(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse_route(read_export_files(pin_utc(spark), root), "allocations")
     merged = merges.merge_latest_allocations(merges.allocation_records(parsed), table)
     return merged.select(*merges.LATEST_COLUMNS)
+
+
+def allocation_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each planned allocation after merging every allocation export."""
+    table, _ = _state(spark, "raw.allocation_history", root)
+    return allocation_history.merge_allocation_history(
+        parse_route(read_export_files(pin_utc(spark), root), "allocations"), table)
+
+
+def distinct_messages_by_span(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct messages over the last day, week and four weeks, for every day."""
+    table, _ = _state(spark, "stream.daily_messages", root)
+    return daily_sketches.distinct_by_span(
+        daily_sketches.store_daily_messages(read_logs(pin_utc(spark), root), table))
+
+
+def stream_error_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Error incidents kept current while log lines stream in, late ones included."""
+    table, progress = _state(spark, "stream.error_incidents", root)
+    slots, _ = _state(spark, "stream.error_slots", root)
+    return _finish(spark, incident_stream.publish_incidents(_log_stream(spark, root), slots, table, progress),
+                   table).drop("shard")
+
+
+def stream_tasks_with_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Exported time entries with the plan known at their export, while both kinds of files stream in."""
+    table, progress = _state(spark, "stream.tasks_with_plan", root)
+    files = export_stream.read_export_listing_stream(pin_utc(spark), stream_path(root, "export_files"))
+    return _finish(spark, plan_stream.publish_tasks_with_plan(files, table, progress), table).drop("batch_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillstone.operators import graph, learn
+from quillstone.operators import graph, learn, schedule
 from quillstone.operators import timesheets as ops
 from quillstone.session import pin_utc
 from quillstone.sources.tables import read_allocations, read_time_entries
@@ -91,3 +91,13 @@ def tracked_hours_model(spark: SparkSession, root: str) -> DataFrame:
 def planned_vs_tracked_by_person_month(spark: SparkSession, root: str) -> DataFrame:
     """Per person and month: planned hours spread over planned days, tracked hours, utilization."""
     return ops.planned_vs_tracked_by_person_month(_entries(spark, root), _plans(spark, root))
+
+
+def double_booked_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a person is planned on two or more assignments at once."""
+    return schedule.double_booked_periods(_plans(spark, root))
+
+
+def missing_timesheet_days(spark: SparkSession, root: str) -> DataFrame:
+    """Working days on which a person was planned but tracked no time."""
+    return schedule.missing_timesheet_days(_entries(spark, root), _plans(spark, root))

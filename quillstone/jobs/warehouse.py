@@ -7,9 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstone.operators import checks, reports, warehouse
+from quillstone.operators import checks, plan_lookup, reports, warehouse
 from quillstone.operators.files import duplicate_files
-from quillstone.plans import refresh
+from quillstone.plans import quarantine, refresh
 from quillstone.plans.storage import append_table, keyed_table, replace_table
 from quillstone.session import checkpointed, pin_utc
 from quillstone.sources import exports
@@ -166,6 +166,18 @@ def refresh_warehouse_from_folder(spark: SparkSession, folder: str) -> DataFrame
     return refresh.refresh_warehouse(exports.read_drop_folder(pin_utc(spark), folder))
 
 
+def refresh_warehouse_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The full refresh that loads every valid row and stores the others with their reasons."""
+    return quarantine.refresh_with_quarantine(read_export_files(pin_utc(spark), root))
+
+
+def tasks_with_plan_at_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every exported time entry with the plan that was known at its export."""
+    files = read_export_files(pin_utc(spark), root)
+    return plan_lookup.tasks_with_plan(checkpointed(exports.parse_route(files, "time_entries")),
+                                       exports.parse_route(files, "allocations"))
+
+
 def load_warehouse_relational(spark: SparkSession, root: str) -> DataFrame:
     """Model the drop folder and load all seven tables into a relational database over JDBC.
 

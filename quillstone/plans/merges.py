@@ -37,20 +37,25 @@ def daily_level_counts(logs: DataFrame) -> DataFrame:
             .select("level", "row_count", "date"))
 
 
-def merge_daily_counts(day_batch: DataFrame, table: str) -> DataFrame:
-    """Merge a batch of whole days of log rows into the per-day, per-level count table.
+def replace_days(days: DataFrame, table: str) -> DataFrame:
+    """Put rows of whole days (``date``) in place of those that ``table`` has for these days.
 
-    The table is partitioned by month.  The batch's days replace those of its
-    months, whose other days are written again beside them.
+    The table is partitioned by month.  Only the months of the given days are
+    written, their other days again beside the new ones.
     """
-    spark = day_batch.sparkSession
-    counts = checkpointed(daily_level_counts(day_batch).withColumn("month", month_of("date")))
+    spark = days.sparkSession
+    days = checkpointed(days.withColumn("month", month_of("date")))
     if spark.catalog.tableExists(table):
-        stored = spark.table(table).select(*counts.columns)
-        counts = checkpointed(counts.unionByName(
-            stored.join(counts.select("month").distinct(), "month", "left_semi")
-            .join(counts.select("date").distinct(), "date", "left_anti").select(*counts.columns)))
-    return replace_partitions(counts.repartition("month"), table, ["month"])
+        stored = spark.table(table).select(*days.columns)
+        days = checkpointed(days.unionByName(
+            stored.join(days.select("month").distinct(), "month", "left_semi")
+            .join(days.select("date").distinct(), "date", "left_anti").select(*days.columns)))
+    return replace_partitions(days.repartition("month"), table, ["month"])
+
+
+def merge_daily_counts(day_batch: DataFrame, table: str) -> DataFrame:
+    """Merge a batch of whole days of log rows into the per-day, per-level count table."""
+    return replace_days(daily_level_counts(day_batch), table)
 
 
 def allocation_records(parsed: DataFrame) -> DataFrame:

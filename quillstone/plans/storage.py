@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quillstone.session import ensure_database, fresh_dir
@@ -123,3 +125,48 @@ def publish_version(df: DataFrame, table: str) -> DataFrame:
     else:
         spark.catalog.createTable(table, path=path, source="parquet")
     return spark.table(table)
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that a table's rows are read from."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return details.first().data_type
+
+
+def publish_together(tables: dict[str, DataFrame]) -> None:
+    """Replace the rows of several tables as one version.
+
+    All rows are first written to fresh folders, in each table's own layout.
+    Only then are the tables pointed there, which writes no data.  So a load that
+    breaks off while it writes leaves every table as it was, and rows may be
+    derived from the tables they replace.  If a table can't be switched, those
+    before it are switched back.
+    """
+    written = {}
+    for table, rows in tables.items():
+        spark = rows.sparkSession
+        _ensure_namespace(spark, table)
+        if not spark.catalog.tableExists(table):
+            create_empty_table(spark, rows.schema, table)
+        path = fresh_dir(spark, "table-" + table.replace(".", "-"))
+        staged = f"{table}_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE TABLE {staged} LIKE {table} LOCATION '{path}'")
+        try:
+            rows.write.insertInto(staged, overwrite=True)
+        finally:
+            # The table is external, so its folder stays.
+            spark.sql(f"DROP TABLE {staged}")
+        written[table] = path
+    switched = {}
+    try:
+        for table, path in written.items():
+            previous = table_location(spark, table)
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            switched[table] = previous
+    except Exception:
+        for table, previous in switched.items():
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{previous}'")
+        raise
+    finally:
+        for table in tables:
+            spark.catalog.refreshTable(table)

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+#: How plain log files write their stamps, in UTC.
+LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',

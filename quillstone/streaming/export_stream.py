@@ -17,7 +17,7 @@ is a new file and is ingested again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,26 +52,37 @@ def read_drop_folder_stream(spark: SparkSession, folder: str,
                       F.when(F.is_valid_utf8(text), text).alias("body"))
 
 
+def new_files(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+    """The files of a micro-batch that no earlier one has ingested by the ledger."""
+    spark = batch.sparkSession
+    if spark.catalog.tableExists(ledger):
+        done = spark.table(ledger).where(F.col("batch_id") != batch_id).select("file_name")
+        batch = batch.join(done, "file_name", "left_anti")
+    # Cut the lineage to the ledger before the ledger's partition is overwritten.
+    return checkpointed(batch)
+
+
+def batch_tag(batch_id: int) -> Column:
+    return F.lit(batch_id).cast("long").alias("batch_id")
+
+
+def ensure_batch_tables(tables: dict[str, DataFrame]) -> None:
+    """Create missing tables with the columns given, partitioned by micro-batch."""
+    for table, rows in tables.items():
+        if not rows.sparkSession.catalog.tableExists(table):
+            create_empty_table(rows.sparkSession, rows.select("*", batch_tag(0)).schema, table, ["batch_id"])
+
+
 def ingest_time_entry_stream(files: DataFrame, table: str, ledger: str,
                              checkpoint: str) -> StreamingQuery:
     """Parse each newly arrived routed time-entry export once into ``table``."""
-    spark = files.sparkSession
-    empty_files = spark.createDataFrame([], EXPORT_FILE_SCHEMA)
-    tag = F.lit(0).cast("long").alias("batch_id")
-    for target, rows in ((table, ingest_time_entry_exports(empty_files)),
-                         (ledger, empty_files.select("file_name", "modified_at"))):
-        if not spark.catalog.tableExists(target):
-            create_empty_table(spark, rows.select("*", tag).schema, target, ["batch_id"])
+    empty_files = files.sparkSession.createDataFrame([], EXPORT_FILE_SCHEMA)
+    ensure_batch_tables({table: ingest_time_entry_exports(empty_files),
+                         ledger: empty_files.select("file_name", "modified_at")})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        routed = batch.where(route_of(F.col("file_name")) == "time_entries")
-        if spark.catalog.tableExists(ledger):
-            done = spark.table(ledger).where(F.col("batch_id") != batch_id).select("file_name")
-            routed = routed.join(done, "file_name", "left_anti")
-        # Cut the lineage to the ledger before the ledger's partition is overwritten.
-        routed = checkpointed(routed)
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
+        routed = new_files(batch.where(route_of(F.col("file_name")) == "time_entries"), batch_id, ledger)
+        tag = batch_tag(batch_id)
         replace_partitions(ingest_time_entry_exports(routed).select("*", tag), table, ["batch_id"])
         replace_partitions(routed.select("file_name", "modified_at", tag), ledger, ["batch_id"])
 
