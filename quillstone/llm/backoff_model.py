@@ -8,7 +8,10 @@ one unknown word add up to one after every context.
 Every word and every pair of words has its own count, however rare it is.  The
 counts are kept in tables of sorted arrays, one row for each range of keys, so no
 task needs to know all of them.  Texts are worked on in blocks, and each block asks
-the ranges for what is known of its own words and pairs.
+the ranges for what is known of its own words and pairs.  A text is either learned from
+or not, and so are blocks.  Both kinds can be scored; those learned from know the counts
+of their pairs already.  There are twice as many ranges as shuffle partitions, so that
+setting keeps a range's keys small enough for one task.
 
 Words are lower-cased runs without white space; each text ends with one end
 token and begins after one.  Null texts count as empty.  Every row is scored by
@@ -22,6 +25,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -72,18 +76,28 @@ def tokenized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             words.bounds + np.arange(len(texts) + 1))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The texts of ``docs`` (doc_id, text) in blocks: their words, and every token as a place among these."""
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        for k, batch in enumerate(text_slices(batches, limit=COUNTED_BYTES)):
-            words, tokens, bounds = tokenized(batch.column("text"))
-            yield pa.record_batch([
-                pa.array([part << 32 | k], pa.int64()), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                pa.array([pack_sorted(bounds)], pa.binary()), pa.array([pack_sorted(words)], pa.binary()),
-                pa.array([pack(tokens)], pa.binary())], ["block", "ids", "bounds", "words", "tokens"])
+def numbered(docs: DataFrame, learned: F.Column) -> DataFrame:
+    """The texts of ``docs`` (doc_id, text) in blocks: their words, and every token as a place among these.
 
-    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, BLOCKS), "numbered-texts")
+    ``learned`` tells which rows a model may learn from.  Their blocks have numbers
+    from 0, those of the others negative ones.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for whole in text_slices(batches, limit=COUNTED_BYTES):
+            for own in (True, False):
+                batch = whole.filter(pc.equal(whole.column("learned"), own))
+                if batch.num_rows == 0:
+                    continue
+                words, tokens, bounds = tokenized(batch.column("text"))
+                yield pa.record_batch([
+                    pa.array([block if own else ~block], pa.int64()), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                    pa.array([pack_sorted(bounds)], pa.binary()), pa.array([pack_sorted(words)], pa.binary()),
+                    pa.array([pack(tokens)], pa.binary())], ["block", "ids", "bounds", "words", "tokens"])
+                block += 1
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
+    return stored(rows.mapInArrow(number, BLOCKS), "numbered-texts")
 
 
 @dataclass
@@ -117,16 +131,24 @@ def key_ranges(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
         yield int(b), slice(bounds[b], bounds[b + 1])
 
 
-def block_keys(blocks: DataFrame, buckets: int) -> DataFrame:
-    """The words (in the first ``buckets``) and pairs (in as many more) of every block, with their counts in it."""
+def block_keys(blocks: DataFrame, buckets: int, counted: bool) -> DataFrame:
+    """The words (in the first ``buckets``) and pairs (in as many more) of every block.
+
+    They come with their counts in the block, if these are to be ``counted``.
+    Otherwise blocks that are learned from leave out their pairs, whose counts they have.
+    """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words, tokens in zip(*(batch.column(c).to_pylist() for c in ("block", "words", "tokens")), strict=True):
-                words, tokens = unpack_sorted(words), unpack(tokens)
-                pairs = token_pairs(words, tokens)
-                for first, keys, counts in ((0, words, np.bincount(tokens, minlength=len(words))),
-                                            (buckets, pairs.keys, pairs.counts)):
-                    rows = [(block, first + b, pack_sorted(keys[at]), pack(counts[at])) for b, at in key_ranges(keys, buckets)]
+                words = unpack_sorted(words)
+                parts = [(0, words, None)]
+                if counted or block < 0:
+                    tokens = unpack(tokens)
+                    pairs = token_pairs(words, tokens)
+                    parts = [(0, words, np.bincount(tokens, minlength=len(words))), (buckets, pairs.keys, pairs.counts)]
+                for first, keys, counts in parts:
+                    rows = [(block, first + b, pack_sorted(keys[at]), pack(counts[at]) if counted else None)
+                            for b, at in key_ranges(keys, buckets)]
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(
                         zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["block", "bucket", "keys", "counts"])
 
@@ -191,12 +213,15 @@ class Rates:
 class BackoffModel:
     """``words`` and ``pairs`` have a row for each of ``buckets`` ranges of keys; those of pairs are numbered on.
 
+    ``own_pairs`` has the counts of the pairs of each block that was learned from.
+
     As a context, a word has a size, which the discounted counts of its pairs are divided by, and a weight,
     which the probabilities of all other words are multiplied by.
     """
 
     words: DataFrame
     pairs: DataFrame
+    own_pairs: DataFrame
     buckets: int
     rates: Rates
     tokens: int
@@ -247,11 +272,11 @@ def context_words(blocks: DataFrame, counts: DataFrame, buckets: int, rates: Rat
     return stored(words.groupBy("bucket").cogroup(parts.groupBy("bucket")).applyInArrow(weigh, WORDS), "context-words")
 
 
-def fit(docs: DataFrame) -> BackoffModel:
-    """Learn from the texts of ``docs``."""
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = numbered(docs.select(F.lit(None).alias("doc_id"), "text"))
-    counts = added_up(block_keys(blocks, buckets))
+def fit(blocks: DataFrame) -> BackoffModel:
+    """Learn from the ``numbered`` blocks that are there for it."""
+    buckets = 2 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.where("block >= 0")
+    counts = added_up(block_keys(blocks, buckets, counted=True))
     sums = counts.where("block IS NULL")
     shares, tokens, types, freed = kept_shares(sums.where(F.col("bucket") < buckets))
     pairs = sums.where(F.col("bucket") >= buckets)
@@ -259,11 +284,14 @@ def fit(docs: DataFrame) -> BackoffModel:
     size = max(tokens if freed > 0 else tokens + 1, 1)
     rates = Rates(shares, kept_shares(pairs)[0], 1 / size, (freed or 1) / size)
     return BackoffModel(context_words(blocks, counts, buckets, rates), pairs.select("bucket", "keys", "counts"),
-                        buckets, rates, tokens, types)
+                        counts.where(f"block IS NOT NULL AND bucket >= {buckets}")
+                        .select(F.col("block").alias("of"), "bucket", "counts"), buckets, rates, tokens, types)
 
 
-def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
-    """doc_id, n_tokens, n_known, base_score and score (log10) of ``docs`` (doc_id, text).
+def score(blocks: DataFrame, model: BackoffModel) -> DataFrame:
+    """doc_id, n_tokens, n_known, base_score and score (log10) of all texts in ``numbered`` blocks.
+
+    Blocks with texts to learn from must be those that the model has learned from.
 
     The base score is that of single words with a tenth added to each count.
     """
@@ -290,7 +318,13 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
                 answers[name] = pa.nulls(len(places), pa.binary())
         return pa.table({"of": asked["block"], "bucket": asked["bucket"]} | answers)
 
+    scores = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                        ("base_score", pa.float64()), ("score", pa.float64())])
+
     def add(block: pa.Table, answers: pa.Table) -> pa.Table:
+        if block.num_rows == 0:
+            # Only the model has this block.
+            return scores.empty_table()
         row = block.to_pylist()[0]
         words, tokens = unpack_sorted(row["words"]), unpack(row["tokens"])
         starts = unpack_sorted(row["bounds"])[:-1].astype(np.int64)
@@ -306,9 +340,9 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
             "base_score": np.add.reduceat(base[tokens], starts),
             "score": np.add.reduceat(np.log10(p)[pairs.of_token], starts)})
 
-    blocks = numbered(docs)
     known = model.words.unionByName(model.pairs, allowMissingColumns=True)
-    answers = (block_keys(blocks, buckets).drop("counts").groupBy("bucket").cogroup(known.groupBy("bucket"))
-               .applyInArrow(answer, "of long, bucket long, counts binary, sizes binary, weights binary"))
+    answers = (block_keys(blocks, buckets, counted=False).drop("counts").groupBy("bucket").cogroup(known.groupBy("bucket"))
+               .applyInArrow(answer, "of long, bucket long, counts binary, sizes binary, weights binary")
+               .unionByName(model.own_pairs, allowMissingColumns=True))
     return (blocks.groupBy("block").cogroup(answers.groupBy("of")).applyInArrow(
         add, "doc_id long, n_tokens long, n_known long, base_score double, score double"))

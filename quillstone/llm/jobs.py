@@ -97,8 +97,9 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """The log10 probability of every document under a model of nine tenths of them."""
     docs = read_table(spark, root, "documents")
     held_out = id_remainder("doc_id", 10) == 0
-    model = backoff_model.fit(docs.where(~held_out))
-    return backoff_model.score(docs, model).select(
+    blocks = backoff_model.numbered(docs, learned=~held_out)
+    model = backoff_model.fit(blocks)
+    return backoff_model.score(blocks, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -7,8 +7,10 @@ word is then hashed once, so that frequent words cost next to nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,16 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+@lru_cache(maxsize=1)
+def resident(make: Callable[..., Any], *arguments: Any) -> Any:
+    """An object that a worker process keeps from task to task.
+
+    Another one takes its place, so that what one kind of work has gathered
+    doesn't stay in memory during the next.
+    """
+    return make(*arguments)
+
+
 @dataclass
 class Words:
     """The words of several texts: text i has words ``bounds[i]`` to ``bounds[i + 1]``."""

@@ -12,13 +12,12 @@ encoded as a whole, since such a token stands for itself wherever it occurs.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quillstone.llm.text import IS_SPACE, LOWER, ragged_ranges, spans_as_array, text_bytes
+from quillstone.llm.text import IS_SPACE, LOWER, ragged_ranges, resident, spans_as_array, text_bytes
 
 #: Distinct pieces that a process remembers before it starts afresh.
 REMEMBERED_PIECES = 600_000
@@ -145,7 +144,6 @@ class PieceEncoder:
         return out, out_bounds
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceEncoder:
     """This process's encoder for a tokenizer file."""
-    return PieceEncoder(path)
+    return resident(PieceEncoder, path)

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quillstone.llm import (
@@ -166,6 +167,29 @@ def test_languages(docs):
     assert all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_short_texts_have_a_language_and_others_are_told_apart(spark, docs):
+    languages = language_id.language_vectors(docs)
+    usual = language_id.usual_matches(docs, languages)
+    rng = random.Random(8)
+    odd_words = " ".join("".join(rng.choices("zqxkjwvpy", k=6)) for _ in range(500))
+    texts = ["a", "I", "я", "我", "A.", " .b", "the green stone house", odd_words]
+    rows = language_id.identify(spark.createDataFrame(list(enumerate(texts)), "score long, text string"), languages)
+    assert rows.columns == ["text", "lang_pred", "score", "match", "evidence"]
+    found = rows.withColumn("unlike", language_id.unlike_known_languages(usual)).collect()
+    assert all(r.lang_pred in languages for r in found)
+    assert [r.text for r in found if r.unlike] == texts[-1:]
+
+
+def test_many_different_runs_are_added_up_in_groups(monkeypatch):
+    import pyarrow as pa
+    texts = pa.array(["".join(map(chr, range(0x4E00, 0x5800))), "abc", None, "", "ab " * 50])
+    letters = language_id.Letters()
+    runs, owner = letters.runs(texts)
+    whole = letters.sums(runs, owner, 5)
+    monkeypatch.setattr(language_id, "GROUP", 100)
+    assert np.allclose(letters.sums(runs, owner, 5), whole) and not whole[2:4].any()
+
+
 def test_benchmark_passages(spark, docs):
     texts = {k: text for k, text, *_ in made_up_rows()}
     passage = " ".join(texts[7].split()[2:40])
@@ -239,7 +263,11 @@ def test_backoff_model_equals_a_plain_one(docs, monkeypatch, block):
     probability, words = plain_backoff_model([t for k, t in texts.items() if k % 4 and k != 305])
     for context in [None, "of", words[-1], "never seen"]:
         assert sum(probability(context, w) for w in [*words, "unknown"]) == pytest.approx(1)
-    rows = by_id(backoff_model.score(docs, backoff_model.fit(learned)).collect())
+    rows = by_id(scored(docs, learned).collect())
+    held_out = F.col("doc_id") % 4 == 0
+    blocks = backoff_model.numbered(docs, ~held_out & (F.col("doc_id") != 305))
+    again = by_id(backoff_model.score(blocks, backoff_model.fit(blocks)).collect())
+    assert {k: r.score for k, r in again.items()} == pytest.approx({k: r.score for k, r in rows.items()})
     assert rows.keys() == texts.keys()
     for k, text in texts.items():
         if k != 305:
@@ -250,19 +278,24 @@ def test_backoff_model_equals_a_plain_one(docs, monkeypatch, block):
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
+def scored(docs, learned):
+    """Scores of ``docs`` under a model of other rows."""
+    model = backoff_model.fit(backoff_model.numbered(learned, F.lit(True)))
+    return backoff_model.score(backoff_model.numbered(docs, F.lit(False)), model)
+
+
 def test_rare_words_have_pairs_of_their_own(spark):
     # Made-up texts: "stone" always follows "rare", in a corpus of over 2 ** 21 tokens.
     texts = ["common " * 300_000] * 8 + ["rare stone", "house"] + [f"other{k} thing{k}" for k in range(50)]
     learned = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     asked = spark.createDataFrame([(1, "rare stone"), (2, "rare house")], "doc_id long, text string")
-    rows = by_id(backoff_model.score(asked, backoff_model.fit(learned)).collect())
+    rows = by_id(scored(asked, learned).collect())
     assert rows[1].score > rows[2].score + 2
 
 
 def test_backoff_model_without_texts(docs):
-    nothing = backoff_model.fit(docs.limit(0))
-    assert backoff_model.score(docs.limit(0), nothing).count() == 0
-    rows = by_id(backoff_model.score(docs, nothing).collect())
+    assert scored(docs.limit(0), docs.limit(0)).count() == 0
+    rows = by_id(scored(docs, docs.limit(0)).collect())
     assert all(r.n_known == 0 and r.base_score == 0 and math.isfinite(r.score) for r in rows.values())
 
 
@@ -335,7 +368,7 @@ def test_empty_tables(spark):
     for frame in (exact_duplicates.exact_duplicates(docs), near_duplicates.near_duplicates(docs),
                   packing.pack(docs, TOKENIZER, 1), language_id.identify(docs, language_id.language_vectors(docs)),
                   decontamination.find_items(docs, items), toxicity.score_documents(docs, model),
-                  backoff_model.score(docs, backoff_model.fit(docs)),
+                  scored(docs, docs),
                   web_archive.read_archive(pages, web_archive.write_archive(pages)),
                   chat_format.format_conversations(turns)[0]):
         assert frame.isEmpty()
