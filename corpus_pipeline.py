@@ -12,10 +12,6 @@ from quillstone.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-#: Texts less similar than this to every known language are rejected, if they are long
-#: enough to tell.
-LEAST_LANGUAGE_SCORE, JUDGED_CHARACTERS = 0.1, 200
-
 
 def keyed(docs: DataFrame) -> DataFrame:
     """The rows with a key of their own, ``row``, which is written with them, so that it stays the same."""
@@ -42,12 +38,17 @@ def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without letters and texts in none of the languages that the labels name."""
+    """Drop texts without letters and texts in none of the languages that the labels name.
+
+    Languages are learned from four fifths of the labelled texts.  The others show
+    how well texts of each length fit their language.
+    """
     docs = docs.select(*COLUMNS)
-    identified = language_id.identify(docs, language_id.language_vectors(docs))
-    unlike = F.col("score") < LEAST_LANGUAGE_SCORE
-    rejected = (F.col("lang_pred") == language_id.UNKNOWN) | (unlike & (F.char_length("text") >= JUDGED_CHARACTERS))
-    return identified.where(~rejected).select(*COLUMNS)
+    unseen = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    languages = language_id.language_vectors(docs.where(~unseen))
+    usual = language_id.usual_matches(docs.where(unseen), languages)
+    rejected = (F.col("lang_pred") == language_id.UNKNOWN) | language_id.unlike_known_languages(usual)
+    return language_id.identify(docs, languages).where(~rejected).select(*COLUMNS)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
