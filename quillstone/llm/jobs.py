@@ -69,8 +69,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format conversations as a prefix tree and describe what reading them back gives."""
-    return chat_format.conversation_digests(
-        chat_format.read_conversations(*chat_format.format_conversations(conversations)))
+    path = tokenizer("byte_bpe_50k.json")
+    return chat_format.conversation_digests(chat_format.format_conversations(conversations, path), path)
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,9 @@ word is then hashed once, so that frequent words cost next to nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import Any
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstone.session import fresh_dir
@@ -101,6 +103,37 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words.indices.to_numpy(), words.dictionary, np.searchsorted(starts, text_bounds))
 
 
+#: Arrow types by the names that Spark gives them.
+ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
+               "string": pa.string(), "binary": pa.binary()}
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of record batches, one at a time."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def record_batches(rows: Iterable[tuple], schema: str, size: int = 4000) -> Iterator[pa.RecordBatch]:
+    """Rows in record batches of a schema such as ``id long, text string``; few at a time where texts are long."""
+    names, kinds = zip(*(field.split() for field in schema.split(", ")))
+    fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in zip(names, kinds)])
+    texts = [k for k, kind in enumerate(kinds) if kind in ("string", "binary")]
+
+    def batch(held: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), fields)], schema=fields)
+
+    held, length = [], 0
+    for row in rows:
+        held.append(row)
+        length += sum(len(row[k] or "") for k in texts)
+        if len(held) == size or length > 1 << 23:
+            yield batch(held)
+            held, length = [], 0
+    if held:
+        yield batch(held)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, as SplitMix64 does."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -126,13 +159,36 @@ def ragged_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+#: The folders that ``stored`` has made for the result that ``settled`` is waiting for.
+FOLDERS: ContextVar[list[str]] = ContextVar("folders")
+
+
 def stored(rows: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``rows`` below the shared folder and read them back, which cuts their lineage."""
     path = fresh_dir(rows.sparkSession, label)
+    FOLDERS.get([]).append(path)
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def settled(spark: SparkSession, make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the rows that ``make`` returns, and remove all that it has stored on the way to them."""
+    outer = FOLDERS.set([])
+    try:
+        rows = make()
+        on_the_way = list(FOLDERS.get())
+        rows = stored(rows, label)
+    finally:
+        FOLDERS.reset(outer)
+    for folder in on_the_way:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    # Spark removes the files of a shuffle once the driver has collected its plan.
+    gc.collect()
+    spark._jvm.System.gc()
+    return rows
+
+
 def id_remainder(column: str, divisor: int) -> F.Column:
     """The CRC-32 of an id written as text, modulo ``divisor``: a stable split into folds."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstone.llm.text import stored
+from quillstone.llm.text import record_batches, rows_of, stored
 
 SPACE = " \t\n\v\f\r"
 REROLE, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
@@ -165,26 +165,6 @@ def examine(turns: Iterator[tuple]) -> tuple:
     return (gaps, blank, duplicate, truncated, illegal, *cheapest_edits("".join(kinds)))
 
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def as_batches(rows: Iterator[tuple], schema: str, size: int = 2000) -> Iterator[pa.RecordBatch]:
-    """Rows in record batches; few at a time, as texts can be long."""
-    types = {"long": pa.int64(), "string": pa.string()}
-    fields = pa.schema([(name, types[kind]) for name, kind in (f.split() for f in schema.split(", "))])
-    held, length = [], 0
-    for row in rows:
-        held.append(row)
-        length += len(row[-1] or "")
-        if len(held) == size or length > 1 << 22:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), fields)], schema=fields)
-            held, length = [], 0
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), fields)], schema=fields)
-
-
 def plain_turns(conversations: DataFrame) -> DataFrame:
     return conversations.select("conv_id", "turn", *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")))
 
@@ -199,7 +179,7 @@ def audit_conversations(conversations: DataFrame) -> DataFrame:
     """
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = ((conv_id, *examine(turns)) for conv_id, turns in groupby(rows_of(batches), itemgetter(0)))
-        return as_batches(found, AUDITS)
+        return record_batches(found, AUDITS)
 
     return (plain_turns(conversations).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
             .mapInArrow(audit, AUDITS))
@@ -221,7 +201,7 @@ def repair_conversations(conversations: DataFrame, audits: DataFrame) -> DataFra
                     state = KEPT[state, role[0]] if edit == "K" else NEXT[state]
                     yield conv_id, place, edit, role if edit == "K" else ROLES[state], text
                     place += 1
-        return as_batches(repaired(), TURNS)
+        return record_batches(repaired(), TURNS)
 
     # A conversation's edits come before its turns.
     edits_first = audits.select("conv_id", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("turn"),
@@ -246,7 +226,7 @@ def repair_digests(conversations: DataFrame, conv_ids: DataFrame) -> DataFrame:
                 for _, place, _, role, text in turns:
                     state.update(f"{chr(10) if place else ''}{role}:{text}".encode())
                 yield conv_id, state.hexdigest()
-        return as_batches(digests(), "conv_id long, repaired_sha256 string")
+        return record_batches(digests(), "conv_id long, repaired_sha256 string")
 
     digests = repair_conversations(conversations, audits).mapInArrow(digest, "conv_id long, repaired_sha256 string")
     counts = [f.split()[0] for f in AUDITS.split(", ")][1:-1]

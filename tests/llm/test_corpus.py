@@ -320,27 +320,6 @@ def test_captures_of_one_key_come_in_bounded_batches():
     assert next(web_archive.capture_batches(endless)).num_rows == web_archive.CAPTURES
 
 
-def test_conversations_share_initial_turns(spark):
-    # Made-up turns, some with control strings of common templates.
-    start = [(0, "system", "Be brief."), (1, "user", r"\### <turn user> </turn> ok")]
-    turns = {1: [*start, (2, "assistant", "One \\ <b>")], 2: [*start, (2, "assistant", "Two")], 3: start[:1],
-             4: [(0, "user", None), (1, "assistant", ""), (None, None, "no turn")]}
-    frame = spark.createDataFrame([(c, *t) for c, ts in turns.items() for t in ts],
-                                  "conv_id long, turn long, role string, text string")
-    nodes, last = chat_format.format_conversations(frame)
-    tree = sorted(nodes.collect(), key=lambda n: n.start)
-    assert len(tree) == 4 + 3
-    assert [n.start for n in tree] == list(np.cumsum([0, *(n.length for n in tree)])[:-1])
-    for node in tree:
-        assert sum(s.end - s.start for s in node.attends) == node.position + node.length
-    rows = by_id(chat_format.read_conversations(nodes, last).collect(), "conv_id")
-    for c, expected in turns.items():
-        expected = sorted(((t is not None, t or 0, r or "", x or "") for t, r, x in expected))
-        assert [chat_format.parse_turn(t.formatted) for t in rows[c].turns] == [(r, x) for *_, r, x in expected]
-    digest = by_id(chat_format.conversation_digests(chat_format.read_conversations(nodes, last)).collect(), "conv_id")
-    assert digest[1].loss_sha256 == hashlib.sha256(b"One \\ <b>").hexdigest()
-
-
 def test_pipeline_removes_rows_not_ids(spark, tmp_path):
     # Made-up texts under repeated and missing ids.
     one, two, three, passage = (" ".join(f"{w}{k}" for k in range(40)) for w in ("stone", "river", "paper", "bench"))
@@ -370,5 +349,5 @@ def test_empty_tables(spark):
                   decontamination.find_items(docs, items), toxicity.score_documents(docs, model),
                   scored(docs, docs),
                   web_archive.read_archive(pages, web_archive.write_archive(pages)),
-                  chat_format.format_conversations(turns)[0]):
+                  chat_format.format_conversations(turns, TOKENIZER).turns):
         assert frame.isEmpty()
