@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstone.llm import decontamination, exact_duplicates, language_id, near_duplicates, packing
 from quillstone.llm.jobs import tokenizer
-from quillstone.llm.text import stored
+from quillstone.llm.text import settled, stored
 from quillstone.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """The rows with a key of their own, ``row``, which is written with them, so that it stays the same."""
-    return stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "keyed-documents")
-
+def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own, ``row``: the number of their file and their place in it.
 
-def by_id(docs: DataFrame) -> DataFrame:
-    """The rows in order of doc_id, nulls last, so that of equal rows the one with the smallest id has the smallest key."""
-    # Text and place part rows that repeat an id or have none.
-    order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.col("place"))
-    placed = docs.select(*COLUMNS, F.monotonically_increasing_id().alias("place"))
-    return placed.repartitionByRange(*order).sortWithinPartitions(F.col("doc_id").asc_nulls_last(), "place")
+    A file's rows never change places, so keys stay the same however often rows are read.
+    """
+    if not docs.inputFiles():
+        docs = stored(docs.select(*COLUMNS), "keyed-documents")
+    file = F.col("_metadata.file_path").alias("file")
+    # One row for each file.
+    files = sorted(r.file for r in docs.select(file).distinct().collect())
+    numbers = spark.createDataFrame([(name, k << 40) for k, name in enumerate(files)], "file string, first long")
+    return (docs.select(*COLUMNS, file, F.col("_metadata.row_index").alias("place")).join(F.broadcast(numbers), "file")
+            .select(*COLUMNS, (F.col("first") + F.col("place")).alias("row")))
 
 
 def texts(rows: DataFrame) -> DataFrame:
@@ -31,10 +35,10 @@ def texts(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("row").alias("doc_id"), "text")
 
 
-def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The keyed rows whose key isn't among the doc_id of ``dropped``."""
-    keys = dropped.select(F.col("doc_id").alias("row")).distinct().hint("merge")
-    return rows.join(keys, "row", "left_anti").select(*COLUMNS)
+def without(rows: DataFrame, find: Callable[[], DataFrame]) -> DataFrame:
+    """The keyed rows whose key isn't among the doc_id that ``find`` returns."""
+    found = settled(rows.sparkSession, lambda: find().select(F.col("doc_id").alias("row")).distinct(), "dropped-rows")
+    return rows.join(found.hint("merge"), "row", "left_anti").select(*COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -53,20 +57,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    rows = keyed(by_id(docs))
-    return without(rows, exact_duplicates.exact_duplicates(texts(rows)).where("NOT kept"))
+    rows = keyed(spark, docs)
+    return without(rows, lambda: exact_duplicates.exact_duplicates(texts(rows)).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    rows = keyed(by_id(docs))
-    return without(rows, near_duplicates.near_duplicates(texts(rows)).where("NOT kept"))
+    rows = keyed(spark, docs)
+    return without(rows, lambda: near_duplicates.near_duplicates(texts(rows)).where("NOT kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents with passages of benchmark items."""
-    rows = keyed(docs)
-    return without(rows, decontamination.find_items(texts(rows), read_table(spark, root, "benchmark")))
+    rows, items = keyed(spark, docs), read_table(spark, root, "benchmark")
+    return without(rows, lambda: decontamination.find_items(texts(rows), items))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
