@@ -51,11 +51,14 @@ class Words:
     vocabulary: pa.Array
     bounds: np.ndarray
 
-    def hashes(self, first: int | None = None) -> np.ndarray:
-        """A 64-bit hash of every word, or of its first bytes, equal in every process."""
+    def word_hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word of the vocabulary, equal in every process."""
         words = self.vocabulary.to_numpy(zero_copy_only=False)
-        distinct = np.fromiter((xxhash.xxh3_64_intdigest(w[:first]) for w in words), np.uint64, len(words))
-        return distinct[self.codes]
+        return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
+
+    def hashes(self) -> np.ndarray:
+        """The hash of every word of the texts."""
+        return self.word_hashes()[self.codes]
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -70,6 +73,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Workers live on between tasks; what Arrow has freed goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

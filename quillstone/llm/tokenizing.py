@@ -11,6 +11,7 @@ encoded as a whole, since such a token stands for itself wherever it occurs.
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
@@ -58,6 +59,8 @@ class PieceEncoder:
     """Encodes texts to ids, remembering the ids of pieces met before."""
 
     def __init__(self, path: str):
+        # A task has one core; threads would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)

@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,7 +182,6 @@ def test_short_texts_have_a_language_and_others_are_told_apart(spark, docs):
 
 
 def test_many_different_runs_are_added_up_in_groups(monkeypatch):
-    import pyarrow as pa
     texts = pa.array(["".join(map(chr, range(0x4E00, 0x5800))), "abc", None, "", "ab " * 50])
     letters = language_id.Letters()
     runs, owner = letters.runs(texts)
@@ -219,6 +219,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert set(model.thresholds) == {"en"}
 
 
+def test_words_that_only_begin_alike_differ(spark):
+    # Made-up texts: "pathetic" marks toxic ones, "pathway", "path" and "sympathetic" clean ones.
+    rng = random.Random(12)
+    rows = []
+    for k in range(600):
+        words = [rng.choice(VOCABULARY["en"]) for _ in range(15)]
+        words[rng.randrange(15)] = "pathetic" if k % 3 == 0 else rng.choice(["pathway", "path", "sympathetic"])
+        rows.append((k, " ".join(words), "en", int(k % 3 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit(frame, frame.select("doc_id", "toxic"))
+    asked = ["a pathetic house", "Pathetic", "the path of stone", "pathway", "patio paths", "石の家は白い", "語" * 5000]
+    scores = model.scores(toxicity.hashed_words(pa.array(asked)))
+    assert (scores[:2] >= 0.7).all() and (scores[2:] < 0.7).all()
+    few = toxicity.labelled_sample(frame, frame.select("doc_id", "toxic"), documents=100, size=2000)
+    assert 0 < sum(len(r.text) for r in few) <= 2000
+
+
 def plain_backoff_model(texts):
     """A function giving the probability of a word after another, and all words that were seen."""
     tokens = [[None, *WORD.findall(ascii_lower(t)), None] for t in texts]
