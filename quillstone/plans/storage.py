@@ -15,10 +15,15 @@ def _ensure_namespace(spark: SparkSession, table: str) -> None:
 
 
 def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Full refresh: the table afterwards holds exactly ``df``'s rows."""
+    """Full refresh: the table afterwards holds exactly ``df``'s rows and columns.
+
+    They go to a fresh folder, as the table's first one may still be there after
+    the table was pointed elsewhere.
+    """
     spark = df.sparkSession
     _ensure_namespace(spark, table)
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    path = fresh_dir(spark, "table-" + table.replace(".", "-"))
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
     return spark.table(table)
 
 

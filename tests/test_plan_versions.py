@@ -146,6 +146,13 @@ def test_a_load_that_breaks_off_leaves_all_tables(spark):
     assert [spark.table(n).count() for n in names] == [2, 1]
 
 
+def test_tables_can_be_replaced_before_and_after_they_are_published(spark):
+    for rows in (3, 4):
+        assert storage.replace_table(spark.range(rows), "pub.replaced").count() == rows
+        storage.publish_together({"pub.replaced": spark.range(rows + 5)})
+        assert spark.table("pub.replaced").count() == rows + 5
+
+
 def test_distinct_messages_of_spans_from_stored_days(spark):
     stamp = lambda n: dt.datetime(2024, 2, 26, 23, 59, tzinfo=dt.timezone.utc) + dt.timedelta(n)
     rows = [(stamp(d), None, f"m{k}") for d, last in ((0, 3000), (1, 10), (6, 4000), (8, 20), (40, 1)) for k in range(last)]
