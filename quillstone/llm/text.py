@@ -26,6 +26,9 @@ from quillstone.session import fresh_dir
 #: Bytes of text that one vectorised step works on.
 SLICE_BYTES = 1 << 20
 
+#: Bytes of rows that Spark hands to a Python worker at a time.
+BATCH_BYTES = 8 << 20
+
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -164,6 +167,15 @@ def ragged_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def hand_over_in_small_batches(spark: SparkSession) -> None:
+    """Make Spark hand rows to Python workers a few megabytes at a time.
+
+    By default a batch holds 10,000 rows, which for texts is often a whole partition,
+    once in Spark's memory and once in the worker's.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 #: The folders that ``stored`` has made for the result that ``settled`` is waiting for.
 FOLDERS: ContextVar[list[str]] = ContextVar("folders")
 
