@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quillstone.llm import decontamination, exact_duplicates, language_id, near_duplicates, packing
 from quillstone.llm.jobs import tokenizer
-from quillstone.llm.text import settled, stored
+from quillstone.llm.text import hand_over_in_small_batches, settled, stored
 from quillstone.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -20,6 +20,7 @@ def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     A file's rows never change places, so keys stay the same however often rows are read.
     """
+    hand_over_in_small_batches(spark)
     if not docs.inputFiles():
         docs = stored(docs.select(*COLUMNS), "keyed-documents")
     file = F.col("_metadata.file_path").alias("file")
@@ -47,6 +48,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     Languages are learned from four fifths of the labelled texts.  The others show
     how well texts of each length fit their language.
     """
+    hand_over_in_small_batches(spark)
     docs = docs.select(*COLUMNS)
     unseen = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     languages = language_id.language_vectors(docs.where(~unseen))
@@ -75,6 +77,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack what is left into sequences of 2048 tokens."""
+    hand_over_in_small_batches(spark)
     return packing.pack(docs, tokenizer("byte_bpe_50k.json"), end_id=1)
 
 
