@@ -9,11 +9,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quillstone.plans import allocation_history, daily_sketches, merges
+from quillstone.plans import allocation_history, daily_sketches, merges, operational
+from quillstone.plans.incremental import IncrementalWarehouse
 from quillstone.session import ensure_database, pin_utc
 from quillstone.sources.exports import parse_route
-from quillstone.sources.tables import read_export_files, read_logs, stream_path
+from quillstone.sources.tables import read_allocations, read_export_files, read_logs, read_time_entries, stream_path
 from quillstone.streaming import export_stream, incident_stream, log_streams, plan_stream
 
 
@@ -99,6 +101,28 @@ def allocation_versions(spark: SparkSession, root: str) -> DataFrame:
         parse_route(read_export_files(pin_utc(spark), root), "allocations"), table)
 
 
+def update_warehouse_incrementally(spark: SparkSession, root: str) -> DataFrame:
+    """The task fact after applying the export files that are new since the last run.
+
+    Files of the latest day get a run of their own, after all earlier ones.
+    """
+    prefix, _ = _state(spark, "warehouse.current", root)
+    files = read_export_files(pin_utc(spark), root)
+    latest = files.agg(F.to_date(F.max("modified_at"))).first()[0]
+    stored = IncrementalWarehouse(spark, prefix)
+    stored.update(files.where(F.col("modified_at") < F.lit(latest)))
+    stored.update(files)
+    return stored.tasks()
+
+
+def load_operational_store(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in each of the seven normalised tables after loading entries and allocations."""
+    names = {name: _state(spark, f"operational.{name}", root)[0]
+             for name in (*operational.TEXT_TABLES, "projects", "allocations", "time_entries")}
+    pin_utc(spark)
+    return operational.load_operational_store(read_time_entries(spark, root), read_allocations(spark, root), names)
+
+
 def distinct_messages_by_span(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct messages over the last day, week and four weeks, for every day."""
     table, _ = _state(spark, "stream.daily_messages", root)
