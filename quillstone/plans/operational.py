@@ -74,3 +74,17 @@ def load_operational_store(time_entries: DataFrame, allocations: DataFrame, name
     counts = [rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
               for name, rows in (tables | inputs).items()]
     return reduce(DataFrame.union, counts)
+
+
+OPERATIONAL_STORE_SQL = """
+WITH both_inputs AS (SELECT client, project, name, task FROM time_entries
+                     UNION ALL SELECT client, project, name, task FROM allocations)
+SELECT 'clients' AS table_name, count(DISTINCT client) AS row_count FROM both_inputs
+UNION ALL SELECT 'people', count(DISTINCT name) FROM both_inputs
+UNION ALL SELECT 'tasks', count(DISTINCT task) FROM both_inputs
+UNION ALL SELECT 'roles', count(DISTINCT role) FROM allocations
+UNION ALL SELECT 'projects', count(*) FROM (SELECT DISTINCT client, project FROM both_inputs
+                                            WHERE client IS NOT NULL OR project IS NOT NULL)
+UNION ALL SELECT 'allocations', count(*) FROM allocations
+UNION ALL SELECT 'time_entries', count(*) FROM time_entries
+"""

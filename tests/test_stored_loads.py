@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +59,7 @@ def test_operational_store_gives_back_its_inputs_and_keeps_keys(spark):
                 joined = joined.join(tables[table], key, "left")
         assert counts[name] == rows.count()
         assert_same_rows(spark_rows(joined.select(*rows.columns)), spark_rows(rows))
+    con = duckdb.connect()
+    con.register("time_entries", entries.toArrow())
+    con.register("allocations", plans.toArrow())
+    assert dict(con.execute(operational.OPERATIONAL_STORE_SQL).fetchall()) == counts
