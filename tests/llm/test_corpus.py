@@ -232,8 +232,35 @@ def test_words_that_only_begin_alike_differ(spark):
     asked = ["a pathetic house", "Pathetic", "the path of stone", "pathway", "patio paths", "石の家は白い", "語" * 5000]
     scores = model.scores(toxicity.hashed_words(pa.array(asked)))
     assert (scores[:2] >= 0.7).all() and (scores[2:] < 0.7).all()
-    few = toxicity.labelled_sample(frame, frame.select("doc_id", "toxic"), documents=100, size=2000)
-    assert 0 < sum(len(r.text) for r in few) <= 2000
+    known = toxicity.labelled_texts(frame, frame.select("doc_id", "toxic")).collect()
+    assert Counter((r.text, r.toxic) for r in known) == Counter((text, bool(toxic)) for _, text, _, toxic in rows)
+
+
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    # Made-up texts, each a word of its own.
+    frame = spark.range(9000).selectExpr("id AS doc_id", "concat('word', id) AS text", "'en' AS lang", "int(id % 9 = 0) AS toxic")
+    read = Counter()
+
+    def noted(texts, state, times, parts):
+        for slice_, number in texts.groupBy("slice").count().collect():
+            read[slice_] += number * (times[slice_] > 0)
+        return state
+
+    monkeypatch.setattr(toxicity, "train_in_parts", noted)
+    toxicity.fit(frame, frame.select("doc_id", "toxic"), shown=1)
+    assert len(read) == toxicity.SLICES and sum(read.values()) >= 9000 and all(read.values())
+
+
+def test_toxicity_learned_in_parts(spark, monkeypatch):
+    # Made-up texts; "blarg" stands for an insult.
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 200)
+    rng = random.Random(4)
+    rows = [(k, " ".join(rng.choices(VOCABULARY["en"], k=20) + ["blarg"] * (k % 4 == 0)), "en", int(k % 4 == 0))
+            for k in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit(frame, frame.where("doc_id % 3 != 1").select("doc_id", "toxic"))
+    scores = by_id(toxicity.score_documents(frame, model).collect())
+    assert np.mean([(scores[k].score >= 0.7) == bool(toxic) for k, _, _, toxic in rows if k % 3 == 1]) > 0.95
 
 
 def plain_backoff_model(texts):
