@@ -5,12 +5,14 @@ writer trims surrounding spaces, and quotes inside a field are escaped with a
 backslash.  These options keep every value exact: microsecond timestamps with
 their UTC offset, no trimming, doubled quotes, NULL as an unquoted empty
 field and empty text as a quoted one.  Reading uses ``multiLine`` because
-messages may hold line breaks inside quotes.
+messages may hold line breaks inside quotes.  Spark can't split such files among
+tasks, so they are written in files of a moderate size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -18,6 +20,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 #: How plain log files write their stamps, in UTC.
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+#: About how many bytes a written file holds.
+FILE_BYTES = 32 << 20
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -51,9 +56,21 @@ READ_OPTIONS = {
 }
 
 
-def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of header CSV part files, one per partition."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def records_per_file(df: DataFrame) -> int:
+    """How many rows of average length make up ``FILE_BYTES``."""
+    lengths = [F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0)) if kind == "string" else F.lit(32)
+               for name, kind in df.dtypes]
+    average = df.agg(F.avg(sum(lengths, F.lit(len(lengths))))).first()[0]
+    return max(1, int(FILE_BYTES / (average or 1)))
+
+
+def write_csv_folder(df: DataFrame, path: str, **options: str) -> None:
+    """Write ``df`` as a folder of header CSV part files; ``options`` replace those of ``WRITE_OPTIONS``.
+
+    However large a partition is, its files stay small enough for a task to read one whole.
+    """
+    (df.write.mode("overwrite").options(**WRITE_OPTIONS | options)
+     .option("maxRecordsPerFile", records_per_file(df)).csv(path))
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

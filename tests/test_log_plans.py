@@ -10,6 +10,7 @@ from conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 from quillstone.jobs import logs as jobs
 from quillstone.plans import log_report, log_storage
 from quillstone.session import fresh_dir
+from quillstone.sources import csv_files
 from quillstone.sources.csv_files import read_log_csv
 from quillstone.sources.tables import LOG_SCHEMA
 
@@ -52,6 +53,19 @@ def test_csv_round_trip_is_exact(spark, scale):
     assert back.exceptAll(original).count() == 0
 
 
+def test_large_partitions_become_several_csv_files(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_BYTES", 20_000)
+    # Made-up log lines, some with line breaks, all in one partition.
+    logs = spark.range(0, 3000, 1, 1).selectExpr(
+        "timestamp_seconds(1725000000 + id) AS timestamp", "if(id % 7 = 0, NULL, 'INFO') AS level",
+        "concat('line ', id, if(id % 5 = 0, '\\nmore \"text\"', '')) AS message")
+    folder = fresh_dir(spark, "csv-sizes")
+    csv_files.write_csv_folder(logs, folder)
+    sizes = [os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".csv")]
+    assert len(sizes) > 3 and max(sizes) < 30_000
+    assert_same_rows(spark_rows(csv_files.read_csv_folder(spark, folder, LOG_SCHEMA)), spark_rows(logs))
+
+
 def test_log_csv_keeps_rows_with_bad_stamps(spark):
     folder = fresh_dir(spark, "log-csv-in")
     os.makedirs(folder)
