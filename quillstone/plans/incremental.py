@@ -22,7 +22,7 @@ from quillstone.operators import warehouse
 from quillstone.plans.storage import append_table, replace_partitions
 from quillstone.session import checkpointed
 from quillstone.sources.exports import parse_route, route_of
-from quillstone.sources.tables import ALLOCATION_COLUMNS, TIME_ENTRY_COLUMNS
+from quillstone.sources.tables import ALLOCATION_COLUMNS, ALLOCATION_SCHEMA, TIME_ENTRY_COLUMNS, TIME_ENTRY_SCHEMA
 
 
 class IncrementalWarehouse:
@@ -81,6 +81,7 @@ class IncrementalWarehouse:
 
     def tasks(self) -> DataFrame:
         """The task fact: a row for each entry and plan that match, and one for each entry without a plan."""
-        plans = self.rows("allocations")
-        waiting = self.rows("unplanned_entries").join(plans, warehouse.FACT_KEYS, "left_anti")
-        return self.rows("planned_tasks").unionByName(warehouse.fct_tasks(waiting, plans.limit(0)))
+        plans = self.rows("allocations", self.spark.createDataFrame([], ALLOCATION_SCHEMA))
+        entries = self.rows("unplanned_entries", self.spark.createDataFrame([], TIME_ENTRY_SCHEMA))
+        waiting = warehouse.fct_tasks(entries.join(plans, warehouse.FACT_KEYS, "left_anti"), plans.limit(0))
+        return self.rows("planned_tasks", waiting).unionByName(waiting)
