@@ -23,6 +23,9 @@ LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 #: About how many bytes a written file holds.
 FILE_BYTES = 32 << 20
 
+#: Over how many neighbouring rows lengths are averaged to find where long ones stand together.
+STRETCH_ROWS = 10_000
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -57,17 +60,25 @@ READ_OPTIONS = {
 
 
 def records_per_file(df: DataFrame) -> int:
-    """How many rows of average length make up ``FILE_BYTES``."""
+    """How many rows of average length make up ``FILE_BYTES``, but at most four times that where rows are longest.
+
+    Long messages often come together, as the traces of one outage do.
+    """
     lengths = [F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0)) if kind == "string" else F.lit(32)
                for name, kind in df.dtypes]
-    average = df.agg(F.avg(sum(lengths, F.lit(len(lengths))))).first()[0]
-    return max(1, int(FILE_BYTES / (average or 1)))
+    sizes = df.select(sum(lengths, F.lit(len(lengths))).cast("long").alias("size"),
+                      F.floor(F.monotonically_increasing_id() / STRETCH_ROWS).alias("stretch"))
+    stretches = sizes.groupBy("stretch").agg(F.sum("size").alias("size"), F.count("size").alias("records"))
+    average, longest = stretches.agg(F.sum("size") / F.sum("records"),
+                                     F.max(F.col("size") / F.col("records"))).first()
+    return max(1, int(FILE_BYTES / max(average or 1, (longest or 1) / 4)))
 
 
 def write_csv_folder(df: DataFrame, path: str, **options: str) -> None:
     """Write ``df`` as a folder of header CSV part files; ``options`` replace those of ``WRITE_OPTIONS``.
 
-    However large a partition is, its files stay small enough for a task to read one whole.
+    However large a partition is, and even if its long rows stand together, its files
+    stay small enough for a task to read one whole.
     """
     (df.write.mode("overwrite").options(**WRITE_OPTIONS | options)
      .option("maxRecordsPerFile", records_per_file(df)).csv(path))

@@ -66,6 +66,20 @@ def test_large_partitions_become_several_csv_files(spark, monkeypatch):
     assert_same_rows(spark_rows(csv_files.read_csv_folder(spark, folder, LOG_SCHEMA)), spark_rows(logs))
 
 
+def test_csv_files_stay_small_where_long_messages_stand_together(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_BYTES", 1_000_000)
+    # Made-up log lines: many short ones, then the long traces of one outage, all in one partition.
+    logs = spark.range(0, 210_000, 1, 1).selectExpr(
+        "timestamp_seconds(1725000000 + id) AS timestamp", "'ERROR' AS level",
+        "if(id < 200000, concat('line ', id), rpad(concat('trace ', id, '\\n'), 2000, 'at main ')) AS message")
+    folder = fresh_dir(spark, "csv-traces")
+    csv_files.write_csv_folder(logs, folder)
+    sizes = [os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".csv")]
+    assert max(sizes) < 5_000_000
+    back = csv_files.read_csv_folder(spark, folder, LOG_SCHEMA)
+    assert back.count() == 210_000 and logs.exceptAll(back).count() == 0
+
+
 def test_log_csv_keeps_rows_with_bad_stamps(spark):
     folder = fresh_dir(spark, "log-csv-in")
     os.makedirs(folder)
